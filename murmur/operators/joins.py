@@ -1,0 +1,22 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides up to this many rows are shipped to every task instead of shuffling
+# the large side. Two hundred thousand rows of word vectors (100 floats) is ~80 MB.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs a bounded job (it stops after ``max_rows + 1`` rows). Beyond the
+    bound the join falls back to a shuffle join, and adaptive execution splits skewed
+    partitions of it.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
