@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.session import checkpoint_root
+
 OBJECT, ARRAY = "object", "array"
 
 
@@ -44,6 +46,7 @@ def json_paths(objects: DataFrame, rid: list[str], value: str = "v", max_depth:
 
     ``objects`` holds one variant object per row in ``value``; ``rid`` identifies a row.
     """
+    checkpoint_root(objects.sparkSession)
     top = objects.select(*rid, F.explode(F.col(value).try_cast("map<string,variant>")).alias("path", "value"))
     nodes = top.withColumn("kind", variant_kind(F.col("value")))
     seen = [nodes.select(*rid, "path", "kind")]

@@ -61,18 +61,23 @@ def assign(points: DataFrame, centers: Column, vector: str = "vector") -> DataFr
         F.col("_best.distance").alias("distance")).drop("_best")
 
 
-def cluster_stats(assigned: DataFrame, dim: int = C.VECTOR_DIM) -> DataFrame:
-    """Per cluster: points and the per-dimension sum of their vectors (k rows at most)."""
-    sums = F.array(*[F.sum(F.col("vector").getItem(i)) for i in range(dim)])
-    return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("points"), sums.alias("sum"))
+def cluster_stats(assigned: DataFrame) -> DataFrame:
+    """Per (cluster, dim): the sum of that coordinate over the cluster's points, and the point count.
+
+    The vectors are exploded into coordinates and summed by (cluster, dim); each task
+    pre-aggregates to at most k * dim rows, so the shuffle does not grow with the data.
+    """
+    coords = assigned.select("cluster", F.posexplode("vector").alias("dim", "x"))
+    return coords.groupBy("cluster", "dim").agg(F.sum("x").alias("sum"), F.count(F.lit(1)).alias("points"))
 
 
 def collect_stats(stats: DataFrame, k: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.zeros(k, dtype=np.int64)
     sums = np.zeros((k, dim))
-    for row in stats.collect():  # at most k rows
-        counts[row["cluster"]] = row["points"]
-        sums[row["cluster"]] = np.asarray(row["sum"], dtype=float)
+    for row in stats.collect():  # at most k * dim rows
+        sums[row["cluster"], row["dim"]] = row["sum"]
+        if row["dim"] == 0:
+            counts[row["cluster"]] = row["points"]
     return counts, sums
 
 
@@ -100,7 +105,7 @@ def apply_update(model: Model, counts: np.ndarray, sums: np.ndarray,
 def update_batch(points: DataFrame, model: Model, decay: float = C.KMEANS_DECAY) -> tuple[Model, np.ndarray]:
     """(model after one batch of ``points``, points per cluster by the old centres)."""
     k, dim = model.centers.shape
-    stats = cluster_stats(assign(points.select("vector"), centers_literal(model.centers)), dim)
+    stats = cluster_stats(assign(points.select("vector"), centers_literal(model.centers)))
     counts, sums = collect_stats(stats, k, dim)
     return apply_update(model, counts, sums, decay), counts
 

@@ -48,15 +48,17 @@ def doc_vectors(tokens: DataFrame, key: list[str], valid: DataFrame, dim: int =
                 carry: list[str] | None = None) -> DataFrame:
     """key + carry, known_tokens and the mean vector of the rows' non-empty ``tokens``.
 
-    The per-dimension sums aggregate partially within each task, where all occurrences
-    of one row already sit together, so the shuffle carries one row per document.
+    Token occurrences are looked up, then regrouped by row: the vectors of one row
+    (as many as it has known tokens) are summed element-wise in token order.
     ``carry`` columns must be determined by ``key``.
     """
     group = list(key) + [c for c in (carry or []) if c not in key]
     occ = tokens.select(*group, F.explode("tokens").alias("_tok"))
     joined = occ.join(_lookup(valid), F.col("_tok") == F.col("_word"), "left")
-    sums = [F.sum(F.col("_vec").getItem(i)).alias(f"_s{i}") for i in range(dim)]
-    agg = joined.groupBy(*group).agg(F.count("_vec").alias("known_tokens"), *sums)
+    agg = joined.groupBy(*group).agg(F.count("_vec").alias("known_tokens"),
+                                     F.collect_list("_vec").alias("_vecs"))
+    zero = F.array_repeat(F.lit(0.0), dim)
+    total = F.aggregate("_vecs", zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
     known = F.col("known_tokens")
-    mean = F.array(*[F.when(known > 0, F.col(f"_s{i}") / known).otherwise(F.lit(0.0)) for i in range(dim)])
+    mean = F.when(known > 0, F.transform(total, lambda x: x / known)).otherwise(zero)
     return agg.select(*group, known.cast("int").alias("known_tokens"), mean.alias("vector"))

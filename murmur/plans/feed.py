@@ -15,6 +15,63 @@ from murmur.operators.json_paths import json_paths
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
+# Reference SQL (DuckDB, tables registered as views under their names) for the queries
+# whose result plain SQL states directly.
+MESSAGE_COUNT_SQL = """
+SELECT topic, count(*) AS messages FROM feed_messages GROUP BY topic
+"""
+
+ENVELOPE_FIELDS_SQL = """
+SELECT topic, "partition", "offset", epoch_ms("timestamp") AS timestamp_ms, "key", "value"
+FROM feed_messages
+"""
+
+TAIL_PARTITIONS_SQL = """
+SELECT f.topic, f."partition", f."offset", f."timestamp", f."key", f."value"
+FROM feed_messages f
+JOIN (SELECT topic, "partition", max("offset") AS end_offset
+      FROM feed_messages GROUP BY topic, "partition") e
+  ON f.topic = e.topic AND f."partition" = e."partition"
+WHERE f."offset" > e.end_offset - 10
+"""
+
+# Payload text as DuckDB can decode it: valid UTF-8 as is; otherwise the text DuckDB
+# renders for the bytes, with each escaped byte above 0x7F turned into "?" and the
+# escaped quote, apostrophe and backslash restored. JSON structure and ASCII members
+# are unchanged, which is all the tweet-version queries read.
+DECODED_FEED_SQL = r"""
+decoded AS (
+  SELECT topic, "partition", "offset", "value",
+    CASE WHEN "value" IS NULL THEN NULL
+         WHEN try(decode("value")) IS NOT NULL THEN decode("value")
+         ELSE replace(replace(replace(
+                regexp_replace(CAST("value" AS VARCHAR), '\\x[89A-F][0-9A-F]', '?', 'g'),
+                '\x22', '"'), '\x27', chr(39)), '\x5C', chr(92)) END AS payload
+  FROM feed_messages
+),
+kept AS (
+  SELECT topic, "partition", "offset", CAST(payload AS JSON) AS j FROM decoded
+  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND NOT list_contains(json_keys(payload), 'limit')
+),
+tweets AS (
+  SELECT topic, "partition", "offset",
+    CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(j->>'$.id' AS BIGINT) END AS id,
+    CASE WHEN json_type(j, '$.created_at') = 'VARCHAR' THEN j->>'$.created_at' END AS created_at,
+    CASE WHEN json_type(j, '$.favorite_count') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(j->>'$.favorite_count' AS BIGINT) END AS favorite_count,
+    coalesce(json_type(j, '$.retweeted_status') = 'OBJECT', false) AS is_retweet,
+    CASE WHEN json_type(j, '$.retweeted_status.id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(j->>'$.retweeted_status.id' AS BIGINT) END AS rt_id,
+    CASE WHEN json_type(j, '$.retweeted_status.retweet_count') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(j->>'$.retweeted_status.retweet_count' AS BIGINT) END AS rt_retweet_count,
+    CASE WHEN json_type(j, '$.retweeted_status.favorite_count') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(j->>'$.retweeted_status.favorite_count' AS BIGINT) END AS rt_favorite_count
+  FROM kept
+)
+"""
+
 
 def feed(spark: SparkSession, tables: str) -> DataFrame:
     return TableSet(spark, tables).feed()

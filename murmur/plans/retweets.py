@@ -14,10 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import versions as V
 from murmur.plans.archive import archive_tweets
-from murmur.plans.feed import kept_tweets
+from murmur.plans.feed import DECODED_FEED_SQL, kept_tweets
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
+# Reference SQL (DuckDB, tables registered as views under their names).
+VERSIONS_CTE_SQL = DECODED_FEED_SQL + """,
+versions AS (
+  SELECT id,
+    CASE WHEN is_retweet THEN rt_id ELSE id END AS orig_id,
+    CASE WHEN is_retweet THEN rt_retweet_count ELSE 0 END AS ret_count,
+    CASE WHEN is_retweet THEN rt_favorite_count ELSE favorite_count END AS favorite_count,
+    created_at, is_retweet
+  FROM tweets WHERE topic = 'tweet_feed' AND id IS NOT NULL
+),
+winners AS (
+  SELECT *, row_number() OVER (PARTITION BY orig_id ORDER BY ret_count DESC, is_retweet ASC, id ASC) AS rn
+  FROM versions WHERE ret_count > -1
+),
+latest AS (
+  SELECT g.orig_id, coalesce(w.ret_count, -1) AS latest_ret_count, coalesce(w.id, -1) AS max_id,
+         coalesce(w.created_at, '') AS latest_date, w.favorite_count AS latest_fav_count
+  FROM (SELECT DISTINCT orig_id FROM versions) g
+  LEFT JOIN winners w ON g.orig_id IS NOT DISTINCT FROM w.orig_id AND w.rn = 1
+)
+"""
+
+TWEET_VERSIONS_SQL = "WITH " + VERSIONS_CTE_SQL + "SELECT * FROM versions"
+LATEST_SNAPSHOT_SQL = "WITH " + VERSIONS_CTE_SQL + "SELECT * FROM latest"
+LATEST_DATE_SQL = "WITH " + VERSIONS_CTE_SQL + "SELECT orig_id, latest_date FROM latest"
+LATEST_COUNTS_SQL = ("WITH " + VERSIONS_CTE_SQL
+                     + "SELECT orig_id, latest_ret_count, latest_fav_count FROM latest")
+MOST_RETWEETED_SQL = ("WITH " + VERSIONS_CTE_SQL
+                      + "SELECT * FROM versions ORDER BY ret_count DESC NULLS LAST, is_retweet, id LIMIT 1")
+MOST_FAVORITED_SQL = ("WITH " + VERSIONS_CTE_SQL
+                      + "SELECT * FROM versions ORDER BY favorite_count DESC NULLS LAST, is_retweet, id LIMIT 1")
+TOP_RETWEETED_ORIGINALS_SQL = ("WITH " + VERSIONS_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY latest_ret_count DESC, orig_id ASC NULLS LAST) AS INTEGER) AS rank, *
+FROM latest ORDER BY latest_ret_count DESC, orig_id ASC NULLS LAST LIMIT 10
+""")
+
 
 def originals(spark: SparkSession, tables: str) -> DataFrame:
     """Live-topic tweets that embed no retweeted tweet: id, favorite_count, created_at."""

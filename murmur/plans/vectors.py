@@ -11,6 +11,14 @@ from murmur.plans.text import nonempty, tokenized
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
+# Reference SQL (DuckDB): usable words occur once and have 100 finite values.
+WORD_VECTOR_LOAD_SQL = """
+SELECT word, vector FROM word_vectors
+WHERE word IN (SELECT word FROM word_vectors GROUP BY word HAVING count(*) = 1)
+  AND vector IS NOT NULL AND len(vector) = 100
+  AND list_bool_and(list_transform(vector, lambda x: x IS NOT NULL AND isfinite(x)))
+"""
+
 
 def valid_vectors(spark: SparkSession, tables: str, dim: int = VECTOR_DIM) -> DataFrame:
     return W.split_word_vectors(TableSet(spark, tables).word_vectors(), dim)[0]
