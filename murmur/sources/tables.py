@@ -52,7 +52,15 @@ class TableSet:
         reader = self.spark.readStream.schema(self.read(name).schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        if self._is_folder(self.path(name)):
+            return reader.parquet(self.path(name))
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.root)
 
+    def _is_folder(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.getFileStatus(hpath).isDirectory()
+
     def feed_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         return self.stream(FEED, max_files_per_trigger)
