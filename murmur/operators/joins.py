@@ -1,12 +1,19 @@
-"""Join helpers."""
+"""Join helpers.
+
+Lookup tables read from storage (lexicon, shifters, word vectors) are joined without
+hints: the planner broadcasts them when its size estimate is below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise, and
+adaptive execution revisits the choice with run-time sizes. The helpers here are for
+sides whose size the planner cannot estimate.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup sides up to this many rows are shipped to every task instead of shuffling
-# the large side. Two hundred thousand rows of word vectors (100 floats) is ~80 MB.
+# Sides of up to this many rows (a few dozen bytes each, such as one row per log
+# partition) are shipped to every task instead of shuffling the large side.
 BROADCAST_MAX_ROWS = 200_000
 
 

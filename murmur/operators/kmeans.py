@@ -1,7 +1,9 @@
 """Streaming k-means with decay, as Spark aggregates plus a k-row model update.
 
 Points are assigned to the nearest centre (squared Euclidean distance, lowest index
-on ties) by a higher-order expression evaluated inside the scan. One batch update
+on ties) by a vectorized UDF: each Arrow batch of points is compared with the k
+centres in one numpy computation, which is far cheaper than evaluating k*dim lambda
+calls per point. One batch update
 needs, per cluster, the count m and the vector sum S of its points; these come from
 a single partial-then-final aggregate, so only k rows reach the driver. With decay
 a, a cluster of weight w and centre c becomes
@@ -15,9 +17,11 @@ get the mean of the two weights and centres c + p and c - p, p = 1e-14*max(|x|,
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,23 +46,78 @@ def initial_model(k: int = C.KMEANS_K, dim: int = C.VECTOR_DIM, seed: int = C.KM
 
 
 def centers_literal(centers: np.ndarray) -> Column:
-    """The centres as one constant array<array<double>> expression (folded at planning)."""
-    rows = ",".join("array(" + ",".join(f"{float(x)!r}D" for x in row) + ")" for row in centers)
-    return F.expr(f"array({rows})")
+    """The centres as one constant array<array<double>> (a JSON literal, folded at planning)."""
+    text = json.dumps([[float(x) for x in row] for row in centers])
+    return F.from_json(F.lit(text), "array<array<double>>")
+
+
+NEAREST_TYPE = "struct<cluster:int,distance:double>"
+CHUNK_ROWS = 1024
+
+
+def _nearest_rows(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and squared distance of the nearest centre for each row (lowest index on ties)."""
+    n = len(vectors)
+    cluster = np.empty(n, dtype=np.int32)
+    distance = np.empty(n, dtype=np.float64)
+    for s in range(0, n, CHUNK_ROWS):
+        diff = vectors[s:s + CHUNK_ROWS, None, :] - centers[None, :, :]
+        d2 = (diff * diff).sum(axis=2)
+        j = d2.argmin(axis=1)
+        cluster[s:s + CHUNK_ROWS] = j
+        distance[s:s + CHUNK_ROWS] = d2[np.arange(len(j)), j]
+    return cluster, distance
+
+
+def _stack(vectors: pd.Series, dim: int) -> np.ndarray:
+    return np.stack(vectors.to_numpy()).astype(np.float64) if len(vectors) else np.zeros((0, dim))
+
+
+def nearest_udf(models: dict[int, np.ndarray]):
+    """A vectorized UDF of (batch, vector) giving the nearest centre of that batch's model.
+
+    The models (k x dim doubles per batch) travel with the function; each Arrow batch
+    of rows is assigned with one numpy computation per model present in it.
+    """
+    dim = next(iter(models.values())).shape[1]
+
+    @F.pandas_udf(NEAREST_TYPE)
+    def nearest_centre(batch: pd.Series, vector: pd.Series) -> pd.DataFrame:
+        vecs = _stack(vector, dim)
+        cluster = np.empty(len(vecs), dtype=np.int32)
+        distance = np.empty(len(vecs), dtype=np.float64)
+        keys = batch.to_numpy()
+        for b in np.unique(keys):
+            rows = np.nonzero(keys == b)[0]
+            cluster[rows], distance[rows] = _nearest_rows(vecs[rows], models[int(b)])
+        return pd.DataFrame({"cluster": cluster, "distance": distance})
+
+    return nearest_centre
 
 
 def nearest(vector: Column, centers: Column) -> Column:
-    """struct(distance, cluster) of the nearest centre; ties go to the lowest index."""
+    """struct(distance, cluster) of the nearest centre, as a built-in expression; ties go to the lowest index."""
     dists = F.transform(centers, lambda c: F.aggregate(
         F.zip_with(c, vector, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, x: acc + x))
     return F.array_min(F.transform(dists, lambda d, i: F.struct(d.alias("distance"), i.alias("cluster"))))
 
 
-def assign(points: DataFrame, centers: Column, vector: str = "vector") -> DataFrame:
-    best = nearest(F.col(vector), centers)
+def assign(points: DataFrame, centers: np.ndarray, vector: str = "vector") -> DataFrame:
+    """Points with the cluster and squared distance of their nearest centre."""
+    best = nearest_udf({0: np.asarray(centers, dtype=float)})(F.lit(0), F.col(vector))
+    return _with_best(points, best)
+
+
+def assign_by_batch(points: DataFrame, models: dict[int, np.ndarray], vector: str = "vector") -> DataFrame:
+    """Points assigned with the centres of their own ``batch_id``."""
+    best = nearest_udf({int(b): np.asarray(c, dtype=float) for b, c in models.items()})(
+        F.col("batch_id"), F.col(vector))
+    return _with_best(points, best)
+
+
+def _with_best(points: DataFrame, best: Column) -> DataFrame:
     return points.withColumn("_best", best).select(
-        "*", F.col("_best.cluster").cast("int").alias("cluster"),
-        F.col("_best.distance").alias("distance")).drop("_best")
+        "*", F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance")).drop("_best")
 
 
 def cluster_stats(assigned: DataFrame) -> DataFrame:
@@ -105,7 +164,7 @@ def apply_update(model: Model, counts: np.ndarray, sums: np.ndarray,
 def update_batch(points: DataFrame, model: Model, decay: float = C.KMEANS_DECAY) -> tuple[Model, np.ndarray]:
     """(model after one batch of ``points``, points per cluster by the old centres)."""
     k, dim = model.centers.shape
-    stats = cluster_stats(assign(points.select("vector"), centers_literal(model.centers)))
+    stats = cluster_stats(assign(points.select("vector"), model.centers))
     counts, sums = collect_stats(stats, k, dim)
     return apply_update(model, counts, sums, decay), counts
 

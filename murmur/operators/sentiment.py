@@ -17,7 +17,7 @@ For each text:
     a text without tokens scores 0, 0, 0. Idiom and special-phrase rules are not applied.
 
 Plan: tokens are exploded with their positions and joined to the lexicon and the
-shifter table (broadcast when small), and only the rows that matter (lexicon hits,
+shifter table (broadcast by the planner when small), and only the rows that matter (lexicon hits,
 shifters, and one sentinel row per text carrying the row's other columns) are
 regrouped by the row key. The rules then run per text with higher-order functions.
 """
@@ -28,7 +28,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur import config as C
-from murmur.operators.joins import broadcast_if_small
 
 # Python's str.split() white space: ASCII white space, the separators U+001C..U+001F,
 # U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
@@ -103,9 +102,9 @@ def score_sentiment(df: DataFrame, text: str, key: list[str], lexicon: DataFrame
     per_row = ["_text", "_n", "_n_upper", "_but", "_amp"] + carry
     exploded = base.select(*key, *per_row, F.posexplode_outer("_toks").alias("_pos", "_tok"))
 
-    lex = broadcast_if_small(lexicon.select(F.col("word").alias("_lw"), F.col("valence").cast("double").alias("_val")))
-    shf = broadcast_if_small(shifters.select(F.col("word").alias("_sw"), F.col("kind").alias("_kind"),
-                                             F.col("weight").cast("double").alias("_weight")))
+    lex = lexicon.select(F.col("word").alias("_lw"), F.col("valence").cast("double").alias("_val"))
+    shf = shifters.select(F.col("word").alias("_sw"), F.col("kind").alias("_kind"),
+                          F.col("weight").cast("double").alias("_weight"))
     low = F.lower(F.col("_tok"))
     joined = (exploded.join(lex, low == F.col("_lw"), "left")
                       .join(shf, low == F.col("_sw"), "left"))

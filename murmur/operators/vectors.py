@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.config import VECTOR_DIM
-from murmur.operators.joins import broadcast_if_small
 
 
 def split_word_vectors(model: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFrame, DataFrame]:
@@ -32,8 +31,7 @@ def split_word_vectors(model: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFra
 
 
 def _lookup(valid: DataFrame) -> DataFrame:
-    return broadcast_if_small(valid.select(F.col("word").alias("_word"),
-                                           F.col("vector").cast("array<double>").alias("_vec")))
+    return valid.select(F.col("word").alias("_word"), F.col("vector").cast("array<double>").alias("_vec"))
 
 
 def token_vectors(tokens: DataFrame, key: list[str], valid: DataFrame) -> DataFrame:

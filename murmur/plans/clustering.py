@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from murmur import config as C
 from murmur.functions import payload as P
@@ -22,7 +21,6 @@ from murmur.functions import text as X
 from murmur.operators import kmeans as K
 from murmur.operators import messages as M
 from murmur.operators import vectors as W
-from murmur.operators.joins import broadcast_if_small
 from murmur.plans.feed import live_feed
 from murmur.plans.sentiment import token_scores
 from murmur.session import scratch_path
@@ -59,7 +57,7 @@ def live_points(spark: SparkSession, tables: str) -> DataFrame:
 def assign_clusters(spark: SparkSession, tables: str) -> DataFrame:
     """Each point's nearest initial centre and its squared distance."""
     model = K.initial_model()
-    assigned = K.assign(live_points(spark, tables), K.centers_literal(model.centers))
+    assigned = K.assign(live_points(spark, tables), model.centers)
     return assigned.select(*KEY, "cluster", "distance")
 
 
@@ -93,19 +91,9 @@ def train(staged: DataFrame, days: list[int], model: K.Model,
     return versions
 
 
-CENTERS_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
-                               T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType())))])
-
-
-def centers_frame(spark: SparkSession, pairs: list[tuple[int, K.Model]]) -> DataFrame:
-    rows = [(int(b), [[float(x) for x in c] for c in m.centers]) for b, m in pairs]
-    return spark.createDataFrame(rows, CENTERS_SCHEMA)
-
-
-def assign_by_batch(points: DataFrame, centers: DataFrame) -> DataFrame:
-    """Assign each point with the centres given for its batch (one small row per batch)."""
-    joined = points.join(broadcast_if_small(centers, 10_000), "batch_id")
-    return K.assign(joined, F.col("centers")).drop("centers")
+def assign_by_batch(points: DataFrame, pairs: list[tuple[int, K.Model]]) -> DataFrame:
+    """Assign each point with the centres of the model given for its batch."""
+    return K.assign_by_batch(points, {b: m.centers for b, m in pairs})
 
 
 def trained(spark: SparkSession, tables: str):
@@ -126,7 +114,7 @@ def kmeans_stream_model(spark: SparkSession, tables: str, out: str | None = None
 def cluster_assignments(spark: SparkSession, tables: str) -> DataFrame:
     """Each point's cluster under the model updated by its own batch."""
     staged, _, versions = trained(spark, tables)
-    return assign_by_batch(staged, centers_frame(spark, versions)).select(*KEY, "batch_id", "cluster")
+    return assign_by_batch(staged, versions).select(*KEY, "batch_id", "cluster")
 
 
 def previous_models(days: list[int], versions: list[tuple[int, K.Model]], start: K.Model):
@@ -138,7 +126,7 @@ def cluster_assignments_previous(spark: SparkSession, tables: str) -> DataFrame:
     """Each point's cluster under the model as it stood before its own batch."""
     staged, days, versions = trained(spark, tables)
     prev = previous_models(days, versions, K.initial_model())
-    return assign_by_batch(staged, centers_frame(spark, prev)).select(*KEY, "batch_id", "cluster")
+    return assign_by_batch(staged, prev).select(*KEY, "batch_id", "cluster")
 
 
 def sentiment_sums(scored: DataFrame, groups: list[str]) -> DataFrame:
@@ -154,7 +142,7 @@ def cluster_sentiment(spark: SparkSession, tables: str) -> DataFrame:
     t = TableSet(spark, tables)
     tokens = live_tokens(spark, tables)
     valid = W.split_word_vectors(t.word_vectors())[0]
-    points = K.assign(points_from_tokens(tokens, valid), K.centers_literal(K.initial_model().centers))
+    points = K.assign(points_from_tokens(tokens, valid), K.initial_model().centers)
     scores = token_scores(tokens, KEY, t.lexicon(), t.shifters())
     return sentiment_sums(points.join(scores, KEY), ["cluster"])
 
@@ -166,6 +154,6 @@ def cluster_sentiment_by_batch(spark: SparkSession, tables: str) -> DataFrame:
     valid = W.split_word_vectors(t.word_vectors())[0]
     staged = stage_points(points_from_tokens(tokens, valid), scratch_path(spark, "kmeans-points"))
     versions = train(staged, batch_ids(staged), K.initial_model())
-    assigned = assign_by_batch(staged, centers_frame(spark, versions))
+    assigned = assign_by_batch(staged, versions)
     scores = token_scores(tokens, KEY, t.lexicon(), t.shifters())
     return sentiment_sums(assigned.join(scores, KEY), ["batch_id", "cluster"])

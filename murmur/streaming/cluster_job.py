@@ -24,7 +24,7 @@ from murmur import config as C
 from murmur.config import LIVE_TOPIC
 from murmur.operators import kmeans as K
 from murmur.operators import vectors as W
-from murmur.plans.clustering import (KEY, SCORES, assign_by_batch, centers_frame, message_tokens,
+from murmur.plans.clustering import (KEY, SCORES, assign_by_batch, message_tokens,
                                      points_from_tokens, sentiment_sums)
 from murmur.plans.sentiment import token_scores
 from murmur.session import scratch_path
@@ -89,15 +89,17 @@ class ClusterJob:
         days = sorted(r["batch_id"] for r in
                       staged.where(F.col("batch_id") >= days_here[0]).select("batch_id").distinct().collect())
         model = self._stored_model_before(spark, days_here[0])
-        for day in days:
-            points = staged.where(F.col("batch_id") == day)
-            model, _ = K.update_batch(points, model, self.decay)
-            overwrite_partitions(K.model_frame(spark, [(day, model)]), self.models, ["batch_id"])
-            assigned = assign_by_batch(points, centers_frame(spark, [(day, model)]))
-            sums = sentiment_sums(assigned, ["batch_id", "cluster"])
-            overwrite_partitions(sums, self.sentiment, ["batch_id"])
-            if self.show_preview:
-                spark.read.parquet(self.sentiment).where(F.col("batch_id") == day).orderBy("cluster").show(PREVIEW_ROWS)
+        versions = []
+        for day in days:  # one aggregate job per day; each day needs the model of the day before
+            model, _ = K.update_batch(staged.where(F.col("batch_id") == day), model, self.decay)
+            versions.append((day, model))
+        overwrite_partitions(K.model_frame(spark, versions), self.models, ["batch_id"])
+        points = staged.where(F.col("batch_id").isin(days))
+        assigned = assign_by_batch(points, versions)
+        overwrite_partitions(sentiment_sums(assigned, ["batch_id", "cluster"]), self.sentiment, ["batch_id"])
+        if self.show_preview:
+            shown = spark.read.parquet(self.sentiment).where(F.col("batch_id").isin(days))
+            preview(shown).orderBy("batch_id", "cluster").show(PREVIEW_ROWS * len(days), truncate=False)
 
     def start_stream(self, log: DataFrame, checkpoint: str | None = None,
                      available_now: bool = True, processing_time: str | None = None):

@@ -93,8 +93,11 @@ def test_kmeans_update_cases(spark):
 
 def test_nearest_ties_to_lowest_index(spark):
     pts = _points(spark, [[1, 0]])
-    got = K.assign(pts, K.centers_literal(np.array([[0.0, 0.0], [2.0, 0.0]]))).first()
+    centers = np.array([[0.0, 0.0], [2.0, 0.0]])
+    got = K.assign(pts, centers).first()
     assert (got["cluster"], got["distance"]) == (0, 1.0)
+    lit = pts.select(K.nearest(F.col("vector"), K.centers_literal(centers)).alias("b")).first()["b"]
+    assert (lit["cluster"], lit["distance"]) == (0, 1.0)
 
 
 def test_daily_training_matches_numpy(spark, sf01):
