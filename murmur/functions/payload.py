@@ -69,9 +69,19 @@ def wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+def parse_wrapped(text: Column, fields: T.StructType = PAYLOAD_FIELDS) -> Column:
+    """``text`` in brackets, parsed as an array of the declared struct (NULL unless valid JSON)."""
+    return F.from_json(wrapped(text), T.ArrayType(fields), STRICT_JSON)
+
+
+def single_object(parsed: Column) -> Column:
+    """The parsed array when it holds exactly one object, else NULL (to ``explode``)."""
+    return F.when(F.size(parsed) == 1, parsed)
+
+
 def parse_object(text: Column, fields: T.StructType = PAYLOAD_FIELDS) -> Column:
     """The declared members of ``text`` when it is exactly one JSON object, else NULL."""
-    parsed = F.from_json(wrapped(text), T.ArrayType(fields), STRICT_JSON)
+    parsed = parse_wrapped(text, fields)
     return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 

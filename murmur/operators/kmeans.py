@@ -52,44 +52,40 @@ def centers_literal(centers: np.ndarray) -> Column:
 
 
 NEAREST_TYPE = "struct<cluster:int,distance:double>"
-CHUNK_ROWS = 1024
 
 
-def _nearest_rows(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index and squared distance of the nearest centre for each row (lowest index on ties)."""
-    n = len(vectors)
-    cluster = np.empty(n, dtype=np.int32)
-    distance = np.empty(n, dtype=np.float64)
-    for s in range(0, n, CHUNK_ROWS):
-        diff = vectors[s:s + CHUNK_ROWS, None, :] - centers[None, :, :]
-        d2 = (diff * diff).sum(axis=2)
-        j = d2.argmin(axis=1)
-        cluster[s:s + CHUNK_ROWS] = j
-        distance[s:s + CHUNK_ROWS] = d2[np.arange(len(j)), j]
-    return cluster, distance
-
-
-def _stack(vectors: pd.Series, dim: int) -> np.ndarray:
-    return np.stack(vectors.to_numpy()).astype(np.float64) if len(vectors) else np.zeros((0, dim))
-
-
-def nearest_udf(models: dict[int, np.ndarray]):
+def nearest_udf(models: dict[int, np.ndarray], chunk_rows: int = 1024):
     """A vectorized UDF of (batch, vector) giving the nearest centre of that batch's model.
 
     The models (k x dim doubles per batch) travel with the function; each Arrow batch
-    of rows is assigned with one numpy computation per model present in it.
+    of rows is assigned with one numpy computation per model present in it, in chunks
+    of ``chunk_rows`` rows. Squared distances are summed as (x - c)^2 over the
+    dimensions; ties go to the lowest index. The function refers to nothing but numpy
+    and pandas, so workers need no copy of this package to run it.
     """
     dim = next(iter(models.values())).shape[1]
 
+    def nearest_rows(vecs, centers):
+        n = len(vecs)
+        cluster = np.empty(n, dtype=np.int32)
+        distance = np.empty(n, dtype=np.float64)
+        for s in range(0, n, chunk_rows):
+            diff = vecs[s:s + chunk_rows, None, :] - centers[None, :, :]
+            d2 = (diff * diff).sum(axis=2)
+            j = d2.argmin(axis=1)
+            cluster[s:s + chunk_rows] = j
+            distance[s:s + chunk_rows] = d2[np.arange(len(j)), j]
+        return cluster, distance
+
     @F.pandas_udf(NEAREST_TYPE)
     def nearest_centre(batch: pd.Series, vector: pd.Series) -> pd.DataFrame:
-        vecs = _stack(vector, dim)
+        vecs = np.stack(vector.to_numpy()).astype(np.float64) if len(vector) else np.zeros((0, dim))
         cluster = np.empty(len(vecs), dtype=np.int32)
         distance = np.empty(len(vecs), dtype=np.float64)
         keys = batch.to_numpy()
         for b in np.unique(keys):
             rows = np.nonzero(keys == b)[0]
-            cluster[rows], distance[rows] = _nearest_rows(vecs[rows], models[int(b)])
+            cluster[rows], distance[rows] = nearest_rows(vecs[rows], models[int(b)])
         return pd.DataFrame({"cluster": cluster, "distance": distance})
 
     return nearest_centre

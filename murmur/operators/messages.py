@@ -18,13 +18,34 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``payload`` (decoded text), ``obj`` (declared members), ``class`` and ``reason``."""
+    """Add ``payload`` (decoded text), ``obj`` (declared members), ``class`` and ``reason``.
+
+    The parse result passes through a one-element ``explode`` so that filters on the
+    class are applied to the computed column rather than pushed below it as a second
+    parse.
+    """
     v = F.col(value)
-    out = df.withColumn("payload", P.utf8_text(v)).withColumn("obj", P.parse_object(F.col("payload")))
+    with_text = df.withColumn("payload", P.utf8_text(v))
+    parsed = with_text.withColumn("_parsed", P.parse_wrapped(F.col("payload")))
+    once = parsed.select(*with_text.columns, F.explode(F.array(F.col("_parsed"))).alias("_p"))
+    out = once.withColumn("obj", F.when(F.size("_p") == 1, F.get(F.col("_p"), 0))).drop("_p")
     return (out.withColumn("class", P.message_class(v, F.col("obj")))
                .withColumn("reason", P.reject_reason(v, F.col("payload"), F.col("obj"))))
 
 
+def kept_objects(df: DataFrame, value: str = "value") -> DataFrame:
+    """Kept messages only, with ``payload`` and ``obj``; each payload is parsed once.
+
+    The parsed array is exploded when it holds exactly one object, so later filters
+    on ``obj`` stay above the ``Generate`` instead of being pushed down with a second
+    copy of the parse.
+    """
+    with_text = df.withColumn("payload", P.utf8_text(F.col(value)))
+    parsed = with_text.withColumn("_parsed", P.parse_wrapped(F.col("payload")))
+    objects = parsed.select(*df.columns, "payload", F.explode(P.single_object(F.col("_parsed"))).alias("obj"))
+    return objects.where(F.col("obj").isNotNull() & F.col("obj")["limit"].isNull())
+
+
 def message_payloads(feed: DataFrame) -> DataFrame:
     return feed.select(*MESSAGE_KEY, P.utf8_text(F.col("value")).alias("payload"))
 
@@ -83,8 +104,7 @@ def tweet_columns(obj: Column) -> list[Column]:
 
 def parse_tweets(feed: DataFrame) -> DataFrame:
     """Every kept message with its tweet fields (delete notices and other objects give id NULL)."""
-    kept = kept_messages(with_classification(feed))
-    return kept.select(*MESSAGE_KEY, *tweet_columns(F.col("obj")))
+    return kept_objects(feed).select(*MESSAGE_KEY, *tweet_columns(F.col("obj")))
 
 
 def decode_payload(feed: DataFrame) -> DataFrame:

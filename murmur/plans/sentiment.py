@@ -46,8 +46,7 @@ def enrich_messages(kept: DataFrame, lexicon: DataFrame, shifters: DataFrame,
 
 
 def _live_kept(spark: SparkSession, tables: str) -> DataFrame:
-    live = feed(spark, tables).where(F.col("topic") == LIVE_TOPIC)
-    return M.kept_messages(M.with_classification(live))
+    return M.kept_objects(feed(spark, tables).where(F.col("topic") == LIVE_TOPIC))
 
 
 def enrich_tweets(spark: SparkSession, tables: str) -> DataFrame:

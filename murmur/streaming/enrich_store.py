@@ -21,7 +21,7 @@ KEY = ["partition", "offset"]
 
 
 def enrich_batch(batch: DataFrame, epoch_id: int, table: str, lexicon: DataFrame, shifters: DataFrame) -> None:
-    kept = M.kept_messages(M.with_classification(batch))
+    kept = M.kept_objects(batch)
     enriched = enrich_messages(kept, lexicon, shifters, KEY, with_document=True)
     write_epoch(enriched.select(*KEY, "id", "text", *SCORE_NAMES, "document"), table, epoch_id)
 
