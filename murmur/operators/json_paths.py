@@ -3,9 +3,10 @@
 A path is the dotted chain of member names from the top of an object, with ``[]``
 for array elements (``entities.hashtags[].indices[]``). Objects are walked one
 nesting level per step: each step explodes the members of objects and the elements
-of arrays found in the previous step, and the containers of each step are written
-out (``checkpoint``) so that no step recomputes the ones before it. The walk ends
-when a step finds no containers, so its number of steps is the nesting depth.
+of arrays found in the previous step. The containers of each step are persisted
+(memory, spilling to disk; lost blocks are recomputed from their lineage) so that no
+step recomputes the ones before it, and released at the end. The walk ends when a
+step finds no containers, so its number of steps is the nesting depth.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.session import checkpoint_root
+from pyspark import StorageLevel
 
 OBJECT, ARRAY = "object", "array"
 
@@ -46,13 +47,14 @@ def json_paths(objects: DataFrame, rid: list[str], value: str = "v", max_depth:
 
     ``objects`` holds one variant object per row in ``value``; ``rid`` identifies a row.
     """
-    checkpoint_root(objects.sparkSession)
     top = objects.select(*rid, F.explode(F.col(value).try_cast("map<string,variant>")).alias("path", "value"))
     nodes = top.withColumn("kind", variant_kind(F.col("value")))
     seen = [nodes.select(*rid, "path", "kind")]
+    held = []
     for _ in range(max_depth):
-        containers = nodes.where(F.col("kind").isin(OBJECT, ARRAY)).checkpoint()
-        if containers.isEmpty():
+        containers = nodes.where(F.col("kind").isin(OBJECT, ARRAY)).persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(containers)
+        if containers.count() == 0:
             break
         nodes = _children(containers, rid).withColumn("kind", variant_kind(F.col("value")))
         seen.append(nodes.select(*rid, "path", "kind"))
@@ -61,7 +63,11 @@ def json_paths(objects: DataFrame, rid: list[str], value: str = "v", max_depth:
     occurrences = seen[0]
     for part in seen[1:]:
         occurrences = occurrences.unionByName(part)
-    return occurrences.groupBy("path").agg(
+    result = occurrences.groupBy("path").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"),
         F.count_distinct(*rid).alias("objects"),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    result.count()
+    for df in held:
+        df.unpersist()
+    return result
