@@ -41,6 +41,9 @@ PAYLOAD_FIELDS = T.StructType([
     T.StructField("neutral_sentiment", T.VariantType()),
 ])
 
+# The members needed to tell kept messages and read their text.
+TEXT_FIELDS = T.StructType([f for f in PAYLOAD_FIELDS.fields if f.name in ("limit", "text")])
+
 # JSON as RFC 8259 defines it: no single quotes, no NaN or Infinity, no leading zeros,
 # no raw control characters inside strings.
 STRICT_JSON = {

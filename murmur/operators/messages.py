@@ -33,15 +33,16 @@ def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
                .withColumn("reason", P.reject_reason(v, F.col("payload"), F.col("obj"))))
 
 
-def kept_objects(df: DataFrame, value: str = "value") -> DataFrame:
+def kept_objects(df: DataFrame, value: str = "value", fields=P.PAYLOAD_FIELDS) -> DataFrame:
     """Kept messages only, with ``payload`` and ``obj``; each payload is parsed once.
 
     The parsed array is exploded when it holds exactly one object, so later filters
     on ``obj`` stay above the ``Generate`` instead of being pushed down with a second
-    copy of the parse.
+    copy of the parse. ``fields`` (which must include ``limit``) narrows the members
+    read when a job needs only a few of them.
     """
     with_text = df.withColumn("payload", P.utf8_text(F.col(value)))
-    parsed = with_text.withColumn("_parsed", P.parse_wrapped(F.col("payload")))
+    parsed = with_text.withColumn("_parsed", P.parse_wrapped(F.col("payload"), fields))
     objects = parsed.select(*df.columns, "payload", F.explode(P.single_object(F.col("_parsed"))).alias("obj"))
     return objects.where(F.col("obj").isNotNull() & F.col("obj")["limit"].isNull())
 

@@ -32,7 +32,7 @@ SCORES = ["pos", "neg", "neu"]
 
 def message_tokens(messages: DataFrame) -> DataFrame:
     """key, timestamp and non-empty tokens of kept messages with a usable text."""
-    kept = M.kept_objects(messages)
+    kept = M.kept_objects(messages, fields=P.TEXT_FIELDS)
     text = P.json_string(F.col("obj")["text"])
     texts = kept.select(*KEY, "timestamp", text.alias("text")).where(F.col("text") != "")
     return texts.select(*KEY, "timestamp", X.tokenize(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.config import LIVE_TOPIC, TAIL_N
+from murmur.functions import payload as P
 from murmur.operators import messages as M
 from murmur.operators.json_paths import json_paths
 from murmur.session import scratch_path
@@ -160,6 +161,7 @@ def kept_tweets(spark: SparkSession, tables: str, topic: str | None = LIVE_TOPIC
 def usable_messages(spark: SparkSession, tables: str, topic: str | None = None) -> DataFrame:
     """Kept messages whose top-level text is a non-empty JSON string (key + text)."""
     src = feed(spark, tables) if topic is None else feed(spark, tables).where(F.col("topic") == topic)
-    parsed = M.parse_tweets(src)
-    return parsed.where(F.col("text").isNotNull() & (F.col("text") != "")).select(*M.MESSAGE_KEY, "text")
+    kept = M.kept_objects(src, fields=P.TEXT_FIELDS)
+    texts = kept.select(*M.MESSAGE_KEY, P.json_string(F.col("obj")["text"]).alias("text"))
+    return texts.where(F.col("text").isNotNull() & (F.col("text") != ""))
 

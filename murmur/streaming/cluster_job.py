@@ -28,7 +28,7 @@ from murmur.plans.clustering import (KEY, SCORES, assign_by_batch, message_token
                                      points_from_tokens, sentiment_sums)
 from murmur.plans.sentiment import token_scores
 from murmur.session import scratch_path
-from murmur.sources.tables import TableSet
+from murmur.sources.tables import TableSet, spread
 from murmur.streaming.sinks import overwrite_partitions, run, trigger_options
 
 PREVIEW_ROWS = 10
@@ -76,7 +76,7 @@ class ClusterJob:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        features = self.featurize(batch).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
+        features = self.featurize(spread(batch, KEY)).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
         overwrite_partitions(features, self.points, ["batch_id", "epoch"])
         try:
             staged = spark.read.parquet(self.points)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from murmur.operators import messages as M
 from murmur.plans.sentiment import SCORE_NAMES, enrich_messages
-from murmur.sources.tables import TableSet
+from murmur.sources.tables import TableSet, spread
 from murmur.streaming.relay import relay_output, run_relay
 from murmur.streaming.sinks import run, trigger_options, write_epoch
 
@@ -21,7 +21,7 @@ KEY = ["partition", "offset"]
 
 
 def enrich_batch(batch: DataFrame, epoch_id: int, table: str, lexicon: DataFrame, shifters: DataFrame) -> None:
-    kept = M.kept_objects(batch)
+    kept = M.kept_objects(spread(batch, KEY))
     enriched = enrich_messages(kept, lexicon, shifters, KEY, with_document=True)
     write_epoch(enriched.select(*KEY, "id", "text", *SCORE_NAMES, "document"), table, epoch_id)
 
