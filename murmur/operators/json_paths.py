@@ -71,3 +71,13 @@ def json_paths(objects: DataFrame, rid: list[str], value: str = "v", max_depth:
     for df in held:
         df.unpersist()
     return result
+
+
+def merged_schema(objects: DataFrame, value: str = "v") -> str:
+    """The schema that covers every object in ``value`` (a variant column), as a DDL-like string.
+
+    Field types that disagree between objects come out as VARIANT. This is the schema
+    a JSON reader with inference would give the same records, computed as one
+    aggregate instead of a separate inference pass.
+    """
+    return objects.agg(F.schema_of_variant_agg(F.col(value)).alias("s")).first()["s"]
