@@ -4,8 +4,9 @@ Points are assigned to the nearest centre (squared Euclidean distance, lowest in
 on ties) by a vectorized UDF: each Arrow batch of points is compared with the k
 centres in one numpy computation, which is far cheaper than evaluating k*dim lambda
 calls per point. One batch update
-needs, per cluster, the count m and the vector sum S of its points; these come from
-a single partial-then-final aggregate, so only k rows reach the driver. With decay
+needs, per cluster, the count m and the vector sum S of its points; each partition
+computes them for its own points (k rows), Spark adds the partials, and only k * dim
+numbers reach the driver. With decay
 a, a cluster of weight w and centre c becomes
 
     w' = a*w + m,   c' = (a*w*c + S) / w'
@@ -116,14 +117,47 @@ def _with_best(points: DataFrame, best: Column) -> DataFrame:
         "*", F.col("_best.cluster").alias("cluster"), F.col("_best.distance").alias("distance")).drop("_best")
 
 
-def cluster_stats(assigned: DataFrame) -> DataFrame:
-    """Per (cluster, dim): the sum of that coordinate over the cluster's points, and the point count.
+PARTIAL_SCHEMA = "cluster int, points bigint, sum array<double>"
 
-    The vectors are exploded into coordinates and summed by (cluster, dim); each task
-    pre-aggregates to at most k * dim rows, so the shuffle does not grow with the data.
+
+def partial_stats(centers: np.ndarray, chunk_rows: int = 1024):
+    """A ``mapInPandas`` function: per partition, the points and vector sum of each cluster.
+
+    Each partition assigns its points to the nearest of ``centers`` with numpy and
+    emits k rows, so the data that leaves a task does not grow with its points.
+    Like ``nearest_udf`` it refers only to numpy and pandas.
+    """
+    centers = np.asarray(centers, dtype=np.float64)
+    k, dim = centers.shape
+
+    def stats(batches):
+        counts = np.zeros(k, dtype=np.int64)
+        sums = np.zeros((k, dim))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            vecs = np.stack(pdf["vector"].to_numpy()).astype(np.float64)
+            for s in range(0, len(vecs), chunk_rows):
+                part = vecs[s:s + chunk_rows]
+                diff = part[:, None, :] - centers[None, :, :]
+                j = (diff * diff).sum(axis=2).argmin(axis=1)
+                counts += np.bincount(j, minlength=k)
+                np.add.at(sums, j, part)
+        yield pd.DataFrame({"cluster": np.arange(k, dtype=np.int32), "points": counts,
+                            "sum": [row for row in sums]})
+
+    return stats
+
+
+def cluster_stats(points: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Per (cluster, dim): the coordinate sum over the cluster's points, and the point count.
+
+    Partitions pre-aggregate to k rows each; only those partial rows are exploded
+    into coordinates and summed, so the result is k * dim rows whatever the data.
     """
-    coords = assigned.select("cluster", F.posexplode("vector").alias("dim", "x"))
-    return coords.groupBy("cluster", "dim").agg(F.sum("x").alias("sum"), F.count(F.lit(1)).alias("points"))
+    partial = points.select("vector").mapInPandas(partial_stats(centers), PARTIAL_SCHEMA)
+    coords = partial.select("cluster", "points", F.posexplode("sum").alias("dim", "x"))
+    return coords.groupBy("cluster", "dim").agg(F.sum("x").alias("sum"), F.sum("points").alias("points"))
 
 
 def collect_stats(stats: DataFrame, k: int, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +194,7 @@ def apply_update(model: Model, counts: np.ndarray, sums: np.ndarray,
 def update_batch(points: DataFrame, model: Model, decay: float = C.KMEANS_DECAY) -> tuple[Model, np.ndarray]:
     """(model after one batch of ``points``, points per cluster by the old centres)."""
     k, dim = model.centers.shape
-    stats = cluster_stats(assign(points.select("vector"), model.centers))
+    stats = cluster_stats(points, model.centers)
     counts, sums = collect_stats(stats, k, dim)
     return apply_update(model, counts, sums, decay), counts
 
