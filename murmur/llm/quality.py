@@ -1,8 +1,8 @@
 """Quality rules: simple counts per document, and likeness to trusted text by hashed n-grams.
 
-The likeness is a log-likelihood ratio between two multinomials over hashed word and
-word-pair features, one fitted on trusted documents and one on the whole corpus, divided by
-the number of features. Text that reads like the trusted set scores above zero.
+The likeness is a log-likelihood ratio between two multinomials over hashed words and word
+pairs, one fitted on trusted documents and one on the whole corpus, divided by the number of
+features. Text that reads like the trusted set scores above zero.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from murmur.llm.text import words
 
 FEATURE_BITS = 14
+#: Words in a window that counts as repeated text; two pairs and a word make one.
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -35,17 +36,17 @@ def rate(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08) -> DataF
     """
     hashed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words(F.col("text")))
     hashed = hashed.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    hashed = hashed.withColumn("pairs", _chain("hashes", "hashes", 1))
     ratios = _log_ratios(hashed, trusted)
     return _with_counts(hashed).withColumn("likeness", _likeness(ratios)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("likeness") >= threshold)).alias("kept"), "likeness")
 
 
-def _pairs() -> Column:
-    """A hash for each pair of neighbouring words."""
-    ahead = F.slice("hashes", 2, F.greatest(F.size("hashes") - 1, F.lit(0)))
-    return F.zip_with(F.slice("hashes", 1, F.greatest(F.size("hashes") - 1, F.lit(0))), ahead,
-                      lambda a, b: a.bitwiseXOR(F.shiftleft(b, 1)))
+def _chain(left: str, right: str, skip: int) -> Column:
+    """A hash for each element of ``left`` with the element of ``right`` that stands ``skip`` places on."""
+    n = F.greatest(F.size(right) - skip, F.lit(0))
+    return F.zip_with(F.slice(left, 1, n), F.slice(right, skip + 1, n), lambda a, b: F.xxhash64(a, b))
 
 
 def _slot(h: Column) -> Column:
@@ -55,7 +56,7 @@ def _slot(h: Column) -> Column:
 def _log_ratios(hashed: DataFrame, trusted: DataFrame) -> Column:
     """The log ratio of each feature as one array, counted over all documents, with one added to each count."""
     marked = hashed.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
-    seen = marked.select("good", F.explode(F.concat("hashes", _pairs())).alias("h"))
+    seen = marked.select("good", F.explode(F.concat("hashes", "pairs")).alias("h"))
     counts = seen.groupBy(_slot(F.col("h")).alias("slot")).agg(F.count("*").alias("all"), F.count("good").alias("good"))
     # At most one row per slot reaches the driver; the ratios go back as one constant array.
     size = 1 << FEATURE_BITS
@@ -69,16 +70,14 @@ def _log_ratios(hashed: DataFrame, trusted: DataFrame) -> Column:
 
 def _likeness(ratios: Column) -> Column:
     add = lambda total, h: total + F.get(ratios, _slot(h))
-    total = F.aggregate("hashes", F.lit(0.0), add) + F.aggregate(_pairs(), F.lit(0.0), add)
+    total = F.aggregate("hashes", F.lit(0.0), add) + F.aggregate("pairs", F.lit(0.0), add)
     return total / F.greatest(2 * F.size("hashes") - 1, F.lit(1))
 
 
 def _with_counts(hashed: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x09-\x0D\x20]"))
-    at = lambda i: F.get("hashes", i)
-    windows = F.transform(F.slice("hashes", 1, F.greatest(F.size("hashes") - WINDOW + 1, F.lit(0))),
-                          lambda h, i: F.xxhash64(h, *[at(i + k) for k in range(1, WINDOW)]))
-    df = (hashed.withColumn("lines", lines).withColumn("windows", windows)
+    fours = hashed.withColumn("lines", lines).withColumn("fours", _chain("pairs", "pairs", 2))
+    df = (fours.withColumn("windows", _chain("fours", "hashes", WINDOW - 1))
           .withColumn("n_words", F.size("words").cast("long"))
           .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
           .withColumn("n_symbols", (F.length("text") - F.length(F.regexp_replace("text", SYMBOLS, ""))).cast("long"))
