@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import mixing, quality, sharding
+from murmur.llm import decontamination, html_text, mixing, near_duplicates, quality, sharding, token_store, toxicity
+from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
 
@@ -28,3 +31,38 @@ def mix_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a mix with source weights 3, 1, 2, ... takes."""
     mixed = mixing.mix(TableSet(spark, tables).read("documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def find_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, the edits and the place."""
+    t = TableSet(spark, tables)
+    return decontamination.leaks(t.read("documents"), t.read("benchmark"))
+
+
+def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The fingerprint of every document and the group of near duplicates it belongs to."""
+    found = near_duplicates.groups(TableSet(spark, tables).read("documents"))
+    return found.select("doc_id", near_duplicates.to_hex(F.col("print")).alias("fingerprint"), "component_id")
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document; a third of all ids is held out from the training."""
+    t = TableSet(spark, tables)
+    fold = lambda: F.crc32(F.col("doc_id").cast("string")) % 3
+    docs = t.read("documents")
+    model = toxicity.train(docs, t.read("labels").filter(fold() != 1))
+    scored = docs.select("doc_id", (fold() == 1).alias("held_out"), model.scores(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def store_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the token ids of all documents to a store, and tell from its files where each document stands."""
+    path = scratch_path(spark, "token-store")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_store.write_store(TableSet(spark, tables).read("documents"), path, tokenizer)
+    return token_store.read_documents(spark.read.parquet(path))
+
+
+def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(TableSet(spark, tables).read("pages"))
