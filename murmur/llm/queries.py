@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import decontamination, html_text, mixing, near_duplicates, quality, sharding, token_store, toxicity
+from murmur.llm import decontamination, html_text, language_model, mixing, near_duplicates, quality, sharding, token_store, toxicity
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
@@ -66,3 +66,12 @@ def store_tokens(spark: SparkSession, tables: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return html_text.extract_text(TableSet(spark, tables).read("pages"))
+
+
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """The log10 probability of every document under a language model; a seventh of all ids is held out."""
+    docs = TableSet(spark, tables).read("documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.learn(docs.filter(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                    F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
