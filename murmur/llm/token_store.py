@@ -8,6 +8,7 @@ token is found by one look-up and a short count per level.
 
 A store is a Parquet table of segments. A segment holds the ids of consecutive documents
 as one such code (``payload``), with the documents' ids and the places where they start.
+Each writing task makes one part of the order; ``before`` counts the ids in a part's earlier segments.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,9 +33,9 @@ SEGMENT_TOKENS = 500_000
 CACHED_WORDS = 600_000
 #: Characters of text that are encoded at a time.
 SLICE_CHARS = 2_000_000
-SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("n_tokens", pa.int64()),
+SEGMENT = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
                      ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())), ("payload", pa.binary())])
-SEGMENT_SQL = "part int, segment int, n_tokens bigint, doc_ids array<bigint>, starts array<bigint>, payload binary"
+SEGMENT_SQL = "part int, segment int, before bigint, n_tokens bigint, doc_ids array<bigint>, starts array<bigint>, payload binary"
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -177,16 +179,16 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part, number = _encoder(definition.value, end_id), TaskContext.get().partitionId(), 0
-        ids, codes, size = [], [], 0
+        ids, codes, size, before = [], [], 0, 0
         for doc_id, code in _encoded(batches, encoder):
             ids.append(doc_id)
             codes.append(code)
             size += len(code) // 4
             if size >= SEGMENT_TOKENS:
-                yield _segment(part, number, ids, codes)
-                ids, codes, size, number = [], [], 0, number + 1
+                yield _segment(part, number, before, ids, codes)
+                ids, codes, size, number, before = [], [], 0, number + 1, before + size
         if ids:
-            yield _segment(part, number, ids, codes)
+            yield _segment(part, number, before, ids, codes)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(segments, SEGMENT_SQL).write.parquet(path)
@@ -206,10 +208,10 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tu
         yield from zip(ids, encoder.encode(texts))
 
 
-def _segment(part: int, number: int, ids: list[int | None], codes: list[bytes]) -> pa.RecordBatch:
+def _segment(part: int, number: int, before: int, ids: list[int | None], codes: list[bytes]) -> pa.RecordBatch:
     lengths = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
     starts = np.cumsum(lengths) - lengths
-    values = [[part], [number], [int(lengths.sum())], [ids], [starts], [pack(np.frombuffer(b"".join(codes), "<u4"))]]
+    values = [[part], [number], [before], [int(lengths.sum())], [ids], [starts], [pack(np.frombuffer(b"".join(codes), "<u4"))]]
     return pa.record_batch([pa.array(v, field.type) for v, field in zip(values, SEGMENT)], schema=SEGMENT)
 
 
@@ -218,11 +220,9 @@ def read_documents(store: DataFrame) -> DataFrame:
 
     ``start`` counts the ids of all documents before it.
     """
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = store.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
-    inside = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (store.select("part", "segment", "n_tokens").join(parts, "part")
-               .select("part", "segment", (F.col("base") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))).alias("offset")))
+    # One number for each task that wrote the store reaches the driver.
+    sizes = {row["part"]: row["n"] for row in store.groupBy("part").agg(F.sum("n_tokens").alias("n")).collect()}
+    bases = store.sparkSession.sparkContext.broadcast(dict(zip(sorted(sizes), accumulate((sizes[p] for p in sorted(sizes)), initial=0))))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,11 +230,9 @@ def read_documents(store: DataFrame) -> DataFrame:
                 codes, starts = Codes(row["payload"]), row["starts"]
                 stops = [*starts[1:], row["n_tokens"]]
                 sums = [zlib.crc32(codes.read(i, j).astype("<u4")) for i, j in zip(starts, stops)]
-                starts, stops = np.array(starts), np.array(stops)
-                yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.array(starts + row["offset"], pa.int64()),
+                starts, stops, base = np.array(starts), np.array(stops), bases.value[row["part"]] + row["before"]
+                yield pa.record_batch([pa.array(row["doc_ids"], pa.int64()), pa.array(starts + base, pa.int64()),
                                        pa.array(stops - starts, pa.int64()), pa.array(sums, pa.int64())],
                                       names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # The offsets are one small row a segment; each of the parts is read where it lies.
-    joined = store.select("part", "segment", "n_tokens", "doc_ids", "starts", "payload").join(offsets, ["part", "segment"])
-    return joined.mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    return store.mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
