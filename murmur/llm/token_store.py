@@ -171,7 +171,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2
     """Write the ids of every text of ``docs``, each followed by ``end_id``, in ascending order of ``doc_id``.
 
     A null text counts as empty, a null id comes first, and rows that repeat an id follow each
-    other by text. An empty table gives a store without segments.
+    other by a hash of the text. An empty table gives a store without segments.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -190,7 +190,9 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2
         if ids:
             yield _segment(part, number, before, ids, codes)
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # The range is cut by small keys: Spark samples them to the driver.
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.mapInArrow(segments, SEGMENT_SQL).write.parquet(path)
 
 
