@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.llm.text import sample
+
 #: Comments, elements whose content is not text, tags, and text.
 TOKENS = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"""
                     r"""|<(/?)([a-z][\w:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>|[^<]+|<""", re.S | re.I)
@@ -120,14 +122,13 @@ class Extractor:
         return of_batch(html)
 
 
-def learn(pages: DataFrame, most: int = 1_000) -> Extractor:
-    """Learn the weights from at most ``most`` pages that name their article, picked by a hash of the page.
+def learn(pages: DataFrame, about: int = 2_000) -> Extractor:
+    """Learn the weights from those pages that name their article among about ``about``, picked by a hash of the id.
 
     A weight is the log ratio of a kind's share of the tokens inside and outside the articles, one added to
     each count. Without such pages all words count alike and so do all tags.
     """
-    named = pages.select("html").filter(F.col("html").rlike(f"(?i){ARTICLE.pattern}"))
-    sample = named.orderBy(F.xxhash64("html"), "html").limit(most)
+    named = sample(pages, about, "page_id").select("html").filter(F.col("html").rlike(f"(?i){ARTICLE.pattern}"))
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()
@@ -140,7 +141,7 @@ def learn(pages: DataFrame, most: int = 1_000) -> Extractor:
         yield pa.record_batch([pa.array(kinds, pa.string()), pa.array([inside[k] for k in kinds], pa.int64()),
                                pa.array([outside[k] for k in kinds], pa.int64())], names=["kind", "inside", "outside"])
 
-    found = (sample.mapInArrow(counts, "kind string, inside bigint, outside bigint").groupBy("kind")
+    found = (named.mapInArrow(counts, "kind string, inside bigint, outside bigint").groupBy("kind")
              .agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
              .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind").limit(1_000).collect())
     all_in, all_out = (sum(row[side] + 1 for row in found) for side in ("inside", "outside"))

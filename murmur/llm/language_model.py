@@ -31,7 +31,7 @@ CLASSES = 32
 BEFORE_TEXT, END_CLASS = 0, 1
 CONTEXTS = CLASSES ** 3
 FEATURES = 4096
-#: The most frequent words, whose counts every task gets; the counts of all others are joined.
+#: At most so many of the most frequent words have their counts sent to every task; the counts of all others are joined.
 FREQUENT = 1 << 18
 SLICE_BYTES = 4_000_000
 
@@ -220,6 +220,19 @@ class LanguageModel:
             (counted - F.col("n_tokens") * places).alias("base_score"), (counted + F.col("placed")).alias("score"))
 
 
+def _least_frequent(counts: DataFrame) -> int:
+    """The lowest count for which at most ``FREQUENT`` words are as frequent, to a sixteenth of a power of two."""
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).agg(F.min("n").alias("n"), F.count("*").alias("words")).collect()
+    least, words = 1 << 62, 0
+    for row in sorted(levels, reverse=True):
+        words += row["words"]
+        if words > FREQUENT:
+            break
+        least = row["n"]
+    return least
+
+
 def learn(docs: DataFrame, steps: int = 30) -> LanguageModel:
     """Count all texts of ``docs`` and train the class model on them. Words are told apart by 64-bit hashes."""
     texts = docs.select("doc_id", "text")
@@ -233,7 +246,7 @@ def learn(docs: DataFrame, steps: int = 30) -> LanguageModel:
 
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toArrow()
     tokens, types = (np.bincount(class_of[by_ending["ending"].to_numpy()], by_ending[c].to_numpy(), CLASSES) for c in ("n", "types"))
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toArrow()
+    top = counts.filter(F.col("n") >= _least_frequent(counts)).select("word", "n").toArrow()
     words, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.argsort(words)
     frequent = (words[order], n[order]) if len(words) else (np.zeros(1, np.int64), np.zeros(1, np.int64))

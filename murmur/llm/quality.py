@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from murmur.llm.text import words
+from murmur.llm.text import sample, words
 
 FEATURE_BITS = 14
 #: Words in a window that counts as repeated text; two pairs and a word make one.
@@ -20,10 +20,10 @@ WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def sample_trusted(labels: DataFrame, most: int = 20_000) -> DataFrame:
-    """Ids of at most ``most`` documents labelled as good, picked by a hash of the id."""
+def sample_trusted(labels: DataFrame, about: int = 20_000) -> DataFrame:
+    """Ids of about ``about`` documents labelled as good, or of all if there are fewer, picked by a hash of the id."""
     good = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return sample(good, about, "doc_id")
 
 
 def rate(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08) -> DataFrame:

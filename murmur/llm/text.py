@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words, besides the plain space.
@@ -32,3 +32,9 @@ def source_key(source: Column) -> Column:
 def draw(seed: int, *columns: Column) -> Column:
     """A number in [0, 1) that depends on the seed and the given values alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11).cast("double") * F.lit(2.0 ** -53)
+
+
+def sample(df: DataFrame, about: int, key: str, seed: int = 5) -> DataFrame:
+    """About ``about`` rows, picked by a hash of ``key``; all of them if there are no more than that."""
+    n = df.count()
+    return df.filter(draw(seed, F.col(key)) < about / n) if n > about else df

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from murmur.llm.text import sample
+
 WORDS = re.compile(r"\w+")
 #: Terms that can stand for one another in a sentence, by what they name.
 IDENTITY_TERMS = [
@@ -62,15 +64,14 @@ class Classifier:
         return of_batch(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, n_words: int = 2_000, fairness: float = 1.0) -> Classifier:
-    """Fit the classifier on at most ``most`` documents with a ``toxic`` label, picked by a hash of the id.
+def train(docs: DataFrame, labels: DataFrame, about: int = 20_000, n_words: int = 2_000, fairness: float = 1.0) -> Classifier:
+    """Fit the classifier on about ``about`` documents with a ``toxic`` label, picked by a hash of the id.
 
     The ``n_words`` words that tell most about the label become features, and with them every identity term
     that occurs. Labels that are null are left out. Without labelled documents every text scores 0.5.
     """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = (docs.join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", _word_lists(F.col("text")).alias("words"))
+    rows = (docs.join(F.broadcast(sample(known, about, "doc_id")), "doc_id").select("doc_id", "toxic", _word_lists(F.col("text")).alias("words"))
             .persist())
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, toxic = float(totals[0]), float(totals[1])
