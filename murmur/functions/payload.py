@@ -6,10 +6,10 @@ allowed) without a top-level key ``limit``; a *control* notice when it is such a
 object with that key (any value, null included); otherwise it is *rejected*.
 
 One strict parse does both the classification and the field extraction: the payload
-is wrapped in brackets and read with ``from_json`` as an array of a declared struct.
-The wrapped text parses only when the payload is a complete JSON text, so trailing
-garbage, two objects back to back and cut-off objects all fail, and the array has
-exactly one non-null element only when the payload is a single object. Fields with
+is put into brackets, followed by a marker object that holds its length, and read with
+``from_json`` as an array of a declared struct. The parser stops at the first complete
+value, so only an array of two elements with the right length in the second shows that
+the payload was one JSON value and nothing more. Fields with
 the wrong JSON type come back NULL one by one; string fields are read as variants
 so that a number or object in their place is recognised as mistyped instead of
 being turned into text.
@@ -68,29 +68,35 @@ def utf8_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def wrapped(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+# The member of the marker object that follows each payload.
+END_MARKER = "~end"
 
 
-def parse_wrapped(text: Column, fields: T.StructType = PAYLOAD_FIELDS) -> Column:
-    """``text`` in brackets, parsed as an array of the declared struct (NULL unless valid JSON)."""
-    return F.from_json(wrapped(text), T.ArrayType(fields), STRICT_JSON)
+def marked(text: Column) -> Column:
+    """An array of the payload and an object with the payload's length."""
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARKER}":'), F.length(text).cast("string"), F.lit("}]"))
 
 
-def single_object(parsed: Column) -> Column:
-    """The parsed array when it holds exactly one object, else NULL (to ``explode``)."""
-    return F.when(F.size(parsed) == 1, parsed)
+def parse_single(text: Column, fields: T.StructType = PAYLOAD_FIELDS) -> Column:
+    """An array of one element, the declared members of ``text``, if that is exactly one JSON value; else NULL.
+
+    The element is NULL when the value is not an object.
+    """
+    with_marker = T.StructType([*fields.fields, T.StructField(END_MARKER, T.LongType())])
+    parsed = F.from_json(marked(text), T.ArrayType(with_marker), STRICT_JSON)
+    # The lambda names the parsed array, so that it is computed once however often it is used.
+    alone = lambda p: F.when((F.size(p) == 2) & (F.get(p, 1)[END_MARKER] == F.length(text)), F.slice(p, 1, 1))
+    return F.get(F.transform(F.array(parsed), alone), 0)
 
 
 def parse_object(text: Column, fields: T.StructType = PAYLOAD_FIELDS) -> Column:
     """The declared members of ``text`` when it is exactly one JSON object, else NULL."""
-    parsed = parse_wrapped(text, fields)
-    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
+    return F.get(parse_single(text, fields), 0)
 
 
 def is_single_json_value(text: Column) -> Column:
     """True when ``text`` is one complete JSON value of any kind (outer white space allowed)."""
-    return (F.coalesce(F.json_array_length(wrapped(text)) == 1, F.lit(False))
+    return (F.coalesce(F.json_array_length(marked(text)) == 2, F.lit(False))
             & F.try_parse_json(text).isNotNull())
 
 

@@ -1,76 +1,60 @@
 """Field paths of JSON objects and the JSON kinds seen at each path.
 
 A path is the dotted chain of member names from the top of an object, with ``[]``
-for array elements (``entities.hashtags[].indices[]``). Objects are walked one
-nesting level per step: each step explodes the members of objects and the elements
-of arrays found in the previous step. The containers of each step are persisted
-(memory, spilling to disk; lost blocks are recomputed from their lineage) so that no
-step recomputes the ones before it, and released at the end. The walk ends when a
-step finds no containers, so its number of steps is the nesting depth.
+for array elements (``entities.hashtags[].indices[]``). Each object is walked where it
+lies and gives one row per path it has, so a task sends on one row per path and set of kinds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+KINDS = {str: "string", bool: "boolean", int: "integer", float: "number", type(None): "null", list: "array"}
+
+PATHS = T.ArrayType(T.StructType([T.StructField("path", T.StringType()), T.StructField("kinds", T.ArrayType(T.StringType()))]))
 
-from pyspark import StorageLevel
 
-OBJECT, ARRAY = "object", "array"
+class Members(tuple):
+    """The members of a JSON object in order, names that repeat included."""
 
 
-def variant_kind(v: Column) -> Column:
-    """string, integer, number, boolean, null, object or array."""
-    scalar = F.schema_of_variant(v)
-    big_integer = scalar.rlike("^DECIMAL\\((19|[2-9][0-9]|3[0-8]),0\\)$")
-    return (F.when(F.is_variant_null(v), F.lit("null"))
-            .when(v.try_cast("map<string,variant>").isNotNull(), F.lit(OBJECT))
-            .when(v.try_cast("array<variant>").isNotNull(), F.lit(ARRAY))
-            .when(scalar == "STRING", F.lit("string"))
-            .when(scalar == "BOOLEAN", F.lit("boolean"))
-            .when((scalar == "BIGINT") | big_integer, F.lit("integer"))
-            .otherwise(F.lit("number")))
+def object_paths(text: str) -> dict[str, set[str]]:
+    """The paths of one object, each with the kinds it has there."""
+    found: dict[str, set[str]] = {}
+    open_values = [("", json.loads(text, object_pairs_hook=Members))]
+    while open_values:
+        path, value = open_values.pop()
+        if isinstance(value, Members):
+            inner = [(f"{path}.{name}" if path else name, v) for name, v in value]
+        else:
+            inner = [(f"{path}[]", v) for v in value]
+        for at, v in inner:
+            found.setdefault(at, set()).add(KINDS.get(type(v), "object"))
+            if isinstance(v, (Members, list)):
+                open_values.append((at, v))
+    return found
 
 
-def _children(nodes: DataFrame, rid: list[str]) -> DataFrame:
-    members = (nodes.where(F.col("kind") == OBJECT)
-               .select(*rid, "path", F.explode(F.col("value").try_cast("map<string,variant>")).alias("name", "value"))
-               .select(*rid, F.concat_ws(".", "path", "name").alias("path"), "value"))
-    elements = (nodes.where(F.col("kind") == ARRAY)
-                .select(*rid, F.concat(F.col("path"), F.lit("[]")).alias("path"),
-                        F.explode(F.col("value").try_cast("array<variant>")).alias("value")))
-    return members.unionByName(elements)
+@F.arrow_udf(PATHS)
+def _paths(texts: pa.Array) -> pa.Array:
+    kind = pa.list_(pa.struct([("path", pa.string()), ("kinds", pa.list_(pa.string()))]))
+    return pa.array([[{"path": p.encode("utf-8", "replace").decode(), "kinds": sorted(k)} for p, k in object_paths(t.as_py()).items()]
+                     for t in texts], kind)
 
 
-def json_paths(objects: DataFrame, rid: list[str], value: str = "v", max_depth: int = 256) -> DataFrame:
+def json_paths(objects: DataFrame, text: str) -> DataFrame:
     """path, sorted distinct kinds, and the number of objects (rows) where the path occurs.
 
-    ``objects`` holds one variant object per row in ``value``; ``rid`` identifies a row.
+    ``objects`` holds the text of one JSON object per row in ``text``.
     """
-    top = objects.select(*rid, F.explode(F.col(value).try_cast("map<string,variant>")).alias("path", "value"))
-    nodes = top.withColumn("kind", variant_kind(F.col("value")))
-    seen = [nodes.select(*rid, "path", "kind")]
-    held = []
-    for _ in range(max_depth):
-        containers = nodes.where(F.col("kind").isin(OBJECT, ARRAY)).persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(containers)
-        if containers.count() == 0:
-            break
-        nodes = _children(containers, rid).withColumn("kind", variant_kind(F.col("value")))
-        seen.append(nodes.select(*rid, "path", "kind"))
-    else:
-        raise ValueError(f"objects nest deeper than {max_depth} levels")
-    occurrences = seen[0]
-    for part in seen[1:]:
-        occurrences = occurrences.unionByName(part)
-    result = occurrences.groupBy("path").agg(
-        F.array_sort(F.collect_set("kind")).alias("kinds"),
-        F.count_distinct(*rid).alias("objects"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    result.count()
-    for df in held:
-        df.unpersist()
-    return result
+    seen = objects.select(F.explode(_paths(F.col(text))).alias("seen")).select("seen.*")
+    return (seen.groupBy("path", "kinds").agg(F.count("*").alias("n")).groupBy("path")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("kinds")))).alias("kinds"), F.sum("n").alias("objects")))
 
 
 def merged_schema(objects: DataFrame, value: str = "v") -> str:

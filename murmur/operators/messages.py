@@ -6,13 +6,12 @@ the map side, and the tail, which joins each row to its partition's maximum offs
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmur.config import TAIL_N
 from murmur.functions import json as J
 from murmur.functions import payload as P
-from murmur.operators.joins import broadcast_if_small
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -26,7 +25,7 @@ def with_classification(df: DataFrame, value: str = "value") -> DataFrame:
     """
     v = F.col(value)
     with_text = df.withColumn("payload", P.utf8_text(v))
-    parsed = with_text.withColumn("_parsed", P.parse_wrapped(F.col("payload")))
+    parsed = with_text.withColumn("_parsed", P.parse_single(F.col("payload")))
     once = parsed.select(*with_text.columns, F.explode(F.array(F.col("_parsed"))).alias("_p"))
     out = once.withColumn("obj", F.when(F.size("_p") == 1, F.get(F.col("_p"), 0))).drop("_p")
     return (out.withColumn("class", P.message_class(v, F.col("obj")))
@@ -42,8 +41,8 @@ def kept_objects(df: DataFrame, value: str = "value", fields=P.PAYLOAD_FIELDS) -
     read when a job needs only a few of them.
     """
     with_text = df.withColumn("payload", P.utf8_text(F.col(value)))
-    parsed = with_text.withColumn("_parsed", P.parse_wrapped(F.col("payload"), fields))
-    objects = parsed.select(*df.columns, "payload", F.explode(P.single_object(F.col("_parsed"))).alias("obj"))
+    parsed = with_text.withColumn("_parsed", P.parse_single(F.col("payload"), fields))
+    objects = parsed.select(*df.columns, "payload", F.explode("_parsed").alias("obj"))
     return objects.where(F.col("obj").isNotNull() & F.col("obj")["limit"].isNull())
 
 
@@ -126,12 +125,12 @@ def envelope_json(feed: DataFrame) -> DataFrame:
 
 
 def tail_partitions(feed: DataFrame, n: int = TAIL_N) -> DataFrame:
-    """Rows with ``offset > max(offset) - n`` of their (topic, partition).
+    """Rows with ``offset > max(offset) - n`` of their (topic, partition), in one scan.
 
-    The per-partition maxima are one row per log partition; they are broadcast when
-    few enough, so the table is read twice but never shuffled.
+    At most n distinct offsets of a partition qualify, so Spark keeps the n highest of each
+    before it shuffles.
     """
-    ends = feed.groupBy("topic", "partition").agg(F.max("offset").alias("end_offset"))
-    joined = feed.join(broadcast_if_small(ends), ["topic", "partition"])
-    return (joined.where(F.col("offset") > F.col("end_offset") - F.lit(n))
+    latest = Window.partitionBy("topic", "partition").orderBy(F.desc("offset"))
+    return (feed.withColumn("_rank", F.dense_rank().over(latest)).where(F.col("_rank") <= n)
+            .withColumn("_end", F.first("offset").over(latest)).where(F.col("offset") > F.col("_end") - n)
             .select("topic", "partition", "offset", "timestamp", "key", "value"))

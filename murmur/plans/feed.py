@@ -148,8 +148,7 @@ def message_count(spark: SparkSession, tables: str) -> DataFrame:
 def infer_feed_schema(spark: SparkSession, tables: str) -> DataFrame:
     """Every field path of the kept live-topic objects, its JSON kinds and how many objects have it."""
     kept = M.kept_objects(live_feed(spark, tables))
-    objects = kept.select("partition", "offset", F.try_parse_json("payload").alias("v"))
-    return json_paths(objects, ["partition", "offset"], "v")
+    return json_paths(kept, "payload")
 
 
 def kept_tweets(spark: SparkSession, tables: str, topic: str | None = LIVE_TOPIC) -> DataFrame:

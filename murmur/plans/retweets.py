@@ -111,22 +111,24 @@ def top_retweeted_originals(spark: SparkSession, tables: str, k: int = 10) -> Da
 def build_report(spark: SparkSession, tables: str, out: str | None = None) -> dict[str, DataFrame]:
     """Write ``versions`` and ``latest`` under ``out`` (replacing earlier runs) and answer the queries.
 
-    Rerunning overwrites both derived tables instead of adding to them. The answers
-    read the stored tables.
+    Rerunning overwrites all tables instead of adding to them. The answers are computed from
+    the stored tables and stored beside them.
     """
     out = (out or scratch_path(spark, "retweet-report")).rstrip("/")
     tweet_versions(spark, tables).write.mode("overwrite").parquet(f"{out}/versions")
     versions = spark.read.parquet(f"{out}/versions")
     V.latest_snapshot(versions).write.mode("overwrite").parquet(f"{out}/latest")
     latest = spark.read.parquet(f"{out}/latest")
-    return {
-        "versions": versions,
-        "latest": latest,
+    answers = {
         "latest_date": latest.select("orig_id", "latest_date"),
         "latest_counts": latest.select("orig_id", "latest_ret_count", "latest_fav_count"),
         "most_retweeted": V.top_versions(versions, "ret_count"),
         "most_favorited": V.top_versions(versions, "favorite_count"),
     }
+    for name, answer in answers.items():
+        answer.write.mode("overwrite").parquet(f"{out}/{name}")
+    stored = {name: spark.read.parquet(f"{out}/{name}") for name in answers}
+    return {"versions": versions, "latest": latest, **stored}
 
 
 def retweet_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

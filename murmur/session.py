@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,15 +30,21 @@ def build_session(master: str | None = None, app_name: str = "murmur",
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    accept_repeated_names(spark)
+    return spark
+
+
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects that repeat a member name be read as variants; they are valid JSON."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir, as the session sees it.
 
-    When the setting is absent and Spark runs in local mode, a private folder is
-    created and registered; on a cluster the setting is required, because task
-    output must land on storage every executor can reach.
+    The setting, or a call of ``setCheckpointDir``, is required: task output must land on
+    storage that every executor can reach.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -47,9 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="murmur-checkpoints-")
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")

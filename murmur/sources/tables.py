@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from murmur.session import accept_repeated_names
+
 FEED = "feed_messages"
 ARCHIVE = "tweet_archive"
 WORD_VECTORS = "word_vectors"
@@ -16,24 +18,11 @@ LEXICON = "lexicon"
 SHIFTERS = "valence_shifters"
 
 
-def spread(df: DataFrame, key: list[str]) -> DataFrame:
-    """Hash-partition a scan by ``key`` when it has fewer input splits than the session has cores.
-
-    A small table stored as one row group is read by a single task, and the parsing
-    and text work on it would then run on one core. Large inputs already have many
-    splits and are returned unchanged, so no shuffle is added where it would cost.
-    The key partitioning is the one later regroups by message need, so they reuse it.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *key)
-    return df
-
-
 class TableSet:
     """The tables of one data folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        accept_repeated_names(spark)
         self.spark = spark
         self.root = root.rstrip("/")
 
@@ -44,10 +33,10 @@ class TableSet:
         return self.spark.read.parquet(self.path(name))
 
     def feed(self) -> DataFrame:
-        return spread(self.read(FEED), ["topic", "partition", "offset"])
+        return self.read(FEED)
 
     def archive(self) -> DataFrame:
-        return spread(self.read(ARCHIVE), ["file", "line"])
+        return self.read(ARCHIVE)
 
     def word_vectors(self) -> DataFrame:
         return self.read(WORD_VECTORS)

@@ -28,7 +28,7 @@ from murmur.plans.clustering import (KEY, SCORES, assign_by_batch, message_token
                                      points_from_tokens, sentiment_sums)
 from murmur.plans.sentiment import token_scores
 from murmur.session import scratch_path
-from murmur.sources.tables import TableSet, spread
+from murmur.sources.tables import TableSet
 from murmur.streaming.sinks import overwrite_partitions, run, trigger_options
 
 PREVIEW_ROWS = 10
@@ -67,7 +67,9 @@ class ClusterJob:
     def _stored_model_before(self, spark: SparkSession, day: int) -> K.Model:
         try:
             models = spark.read.parquet(self.models).where(F.col("batch_id") < day)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.start
         last = models.agg(F.max("batch_id")).first()[0]
         if last is None:
@@ -76,14 +78,16 @@ class ClusterJob:
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        features = self.featurize(spread(batch, KEY)).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
+        features = self.featurize(batch).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
         overwrite_partitions(features, self.points, ["batch_id", "epoch"])
         try:
             staged = spark.read.parquet(self.points)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return
         mine = staged.where(F.col("epoch") == int(epoch_id)).select("batch_id").distinct()
-        days_here = sorted(r["batch_id"] for r in mine.collect())  # one value per day, from folder names
+        days_here = sorted(r["batch_id"] for r in mine.collect())  # one value per day
         if not days_here:
             return
         days = sorted(r["batch_id"] for r in
@@ -113,7 +117,7 @@ class ClusterJob:
 
 
 def run_cluster_job(spark: SparkSession, tables: str, root: str | None = None,
-                    show_preview: bool = False) -> ClusterJob:
+                    show_preview: bool = True) -> ClusterJob:
     t = TableSet(spark, tables)
     job = ClusterJob(root or scratch_path(spark, "cluster-job"), t.word_vectors(), t.lexicon(), t.shifters(),
                      show_preview=show_preview)

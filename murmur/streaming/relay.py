@@ -15,13 +15,13 @@ from murmur.config import LIVE_TOPIC
 from murmur.operators import messages as M
 from murmur.session import scratch_path
 from murmur.sources import kafka
-from murmur.sources.tables import TableSet, spread
+from murmur.sources.tables import TableSet
 from murmur.streaming.sinks import run, trigger_options, write_epoch
 
 
 def relay_batch(batch: DataFrame, epoch_id: int, out: str, quarantine: str,
                 bootstrap_servers: str | None = None, out_topic: str | None = None) -> None:
-    classified = (M.with_classification(spread(batch, M.MESSAGE_KEY))
+    classified = (M.with_classification(batch)
                   .select("partition", "offset", "value", "class", "reason").persist())
     try:
         kept = M.kept_messages(classified).select("partition", "offset", "value")

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from murmur.operators import messages as M
+from murmur.operators.json_paths import json_paths
 from murmur.plans import feed
 from tests import brute
 
@@ -34,6 +35,18 @@ def test_control_filter_cases(spark):
         ("kept", None), ("rejected", "null_value"), ("kept", None)]
 
 
+def test_text_after_the_object_and_repeated_names(spark):
+    lines = ['{"id":1}]', '{"id":1}] x', '{"id":1}],[{"b":2}', '{"limit":{"a":1,"a":2}}', '[{"a":1,"a":2}]', '1]', '{"a":1,"a":2}', '1,2']
+    log = _log(spark, lines)
+    got = [(r["class"], r["reason"]) for r in M.classify_messages(log).orderBy("offset").collect()]
+    bad = ("rejected", "malformed")
+    assert got == [bad, bad, bad, ("control", None), ("rejected", "not_object"), bad, ("kept", None), bad]
+    is_json = [r["is_json"] for r in M.decode_payload(log).orderBy("offset").collect()]
+    assert is_json == [False, False, False, True, True, False, True, False]
+    paths = {r["path"]: (r["kinds"], r["objects"]) for r in json_paths(M.kept_objects(log), "payload").collect()}
+    assert paths == {"a": (["integer"], 1)}
+
+
 def test_kept_values_are_unchanged(spark):
     lines = [' {"id":1} ', '{"limit":1}', 'nope']
     kept, rejected = M.drop_control(_log(spark, lines))
