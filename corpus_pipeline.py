@@ -30,7 +30,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for: not at all, once or twice."""
-    return mixing.take(mixing.mix(docs))
+    return mixing.take(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -105,12 +105,11 @@ class Extractor:
         return "\n".join(filter(None, (" ".join(part.split()) for part in [*lines, "".join(line)])))
 
     def _score(self, kind: str, text: str, apart: bool) -> float:
-        """Words score above zero and tags below, except that words of a part set apart cost as tags do."""
-        weight = self.weights.get(kind, 0.0)
-        if not text:
-            return min(weight, 0.0) - 0.1
-        n = len(text.split())
-        return -0.1 * min(n, 20) if apart else n * max(weight, 0.5)
+        """Words score above zero and tags below; all of a part that is set apart costs a little."""
+        weight, n = self.weights.get(kind, 0.0), len(text.split())
+        if apart:
+            return -0.1 * min(n, 20) if text else -0.1
+        return n * max(weight, 0.5) if text else min(weight, 0.0) - 0.1
 
     def texts(self, html: Column) -> Column:
         extractor = self

@@ -41,18 +41,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, rep
     return rows.select("stratum", "source_size", target.cast("double").alias("target"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2,
-        seed: int = 29, size: Column | None = None) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes it) to every row of ``docs``.
-
-    ``size`` counts a document's words unless given; a null text has none. The order within a
-    source depends on the id and the seed, so rows that repeat an id are taken alike. Null
-    sources form a source of their own, an empty table gives an empty result, and columns of the
-    input with one of the added names are replaced.
-    """
-    size = n_words(F.col("text")) if size is None else size
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in _ADDED]).alias("row"),
-                       size.cast("long").alias("size"), source_key(F.col("source")).alias("stratum"),
+def _plan(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: int = 2,
+          seed: int = 29) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its size in words, its source's size and target, and its copies in the mix."""
+    rows = docs.select(F.struct("*").alias("row"), n_words(F.col("text")).alias("size"), source_key(F.col("source")).alias("stratum"),
                        draw(seed, F.col("doc_id")).alias("draw"))
     queue = staged(rows.select("stratum", "draw", "size"), "mix-queue")
     buckets = bucket_count(queue.count())
@@ -75,13 +67,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
             .agg(F.max(F.struct("pass", "draw")).alias("last")))
     ends = staged(targets.join(last, "stratum", "left"), "mix-ends")
     copies = F.coalesce(F.col("last.pass") + (F.col("draw") <= F.col("last.draw")).cast("int"), F.lit(0))
-    return rows.join(ends, "stratum").select("row.*", "size", "source_size", "target", copies.alias("copies"))
+    return rows.join(ends, "stratum").select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
-def take(mixed: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it was taken, without the columns that ``mix`` added."""
-    return (mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .drop("copy", *_ADDED))
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target`` and ``copies`` (how often the mix takes it) to every row of ``docs``.
+
+    ``size`` counts a document's words; a null text has none. The order within a source depends on
+    the id and the seed, so rows that repeat an id are taken alike. Null sources form a source of
+    their own, an empty table gives an empty result, and columns of the input with one of the
+    added names are replaced. The options are those of ``_plan``.
+    """
+    added = ("size", "source_size", "target", "copies")
+    return _plan(docs, **options).select(*[F.col(f"row.`{c}`") for c in docs.columns if c not in added], *added)
 
 
-_ADDED = ("size", "source_size", "target", "copies")
+def take(docs: DataFrame, **options) -> DataFrame:
+    """The documents of the mix, each as often as it is taken, with the columns of ``docs``."""
+    taken = _plan(docs, **options).filter("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

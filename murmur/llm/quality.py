@@ -38,9 +38,11 @@ def rate(docs: DataFrame, trusted: DataFrame, threshold: float = -0.08) -> DataF
     hashed = hashed.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     hashed = hashed.withColumn("pairs", _chain("hashes", "hashes", 1))
     ratios = _log_ratios(hashed, trusted)
-    return _with_counts(hashed).withColumn("likeness", _likeness(ratios)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & (F.col("likeness") >= threshold)).alias("kept"), "likeness")
+    kept = ~F.col("base_failed") & (F.col("likeness") >= threshold)
+    rated = _with_counts(hashed).withColumn("likeness", _likeness(ratios)).select(F.struct(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "likeness").alias("r"))
+    # Filters on the result stop at this generator; below it they would repeat the whole computation.
+    return rated.select(F.inline(F.array("r")))
 
 
 def _chain(left: str, right: str, skip: int) -> Column:
@@ -54,7 +56,10 @@ def _slot(h: Column) -> Column:
 
 
 def _log_ratios(hashed: DataFrame, trusted: DataFrame) -> Column:
-    """The log ratio of each feature as one array, counted over all documents, with one added to each count."""
+    """The log ratio of each feature as one array, counted over all documents.
+
+    The trusted counts are smoothed towards the corpus, so with few or no trusted documents the ratios are near zero.
+    """
     marked = hashed.join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
     seen = marked.select("good", F.explode(F.concat("hashes", "pairs")).alias("h"))
     counts = seen.groupBy(_slot(F.col("h")).alias("slot")).agg(F.count("*").alias("all"), F.count("good").alias("good"))
@@ -63,8 +68,9 @@ def _log_ratios(hashed: DataFrame, trusted: DataFrame) -> Column:
     totals = [(0, 0)] * size
     for row in counts.collect():
         totals[row["slot"]] = (row["good"], row["all"])
-    good, every = (sum(column) + size for column in zip(*totals))
-    ratios = (math.log((g + 1) / good) - math.log((n + 1) / every) for g, n in totals)
+    good, every = (sum(column) for column in zip(*totals))
+    shares = ((g, (n + 1) / (every + size)) for g, n in totals)
+    ratios = (math.log((g / share + size) / (good + size)) for g, share in shares)
     return F.split(F.lit(" ".join(f"{r:.5f}" for r in ratios)), " ").cast("array<double>")
 
 

@@ -71,7 +71,7 @@ def train(docs: DataFrame, labels: DataFrame, about: int = 20_000, n_words: int
     that occurs. Labels that are null are left out. Without labelled documents every text scores 0.5.
     """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = (docs.join(F.broadcast(sample(known, about, "doc_id")), "doc_id").select("doc_id", "toxic", _word_lists(F.col("text")).alias("words"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample(known, about, "doc_id")), "doc_id").select("doc_id", "toxic", _word_lists(F.col("text")).alias("words"))
             .persist())
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, toxic = float(totals[0]), float(totals[1])
