@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmur.llm.staging import staged
+
 #: Usual notices and the first lines of licence files, by SPDX identifier.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."), ("MIT", "Licensed under the MIT license."), ("MIT", "The MIT License (MIT)"),
@@ -37,6 +39,8 @@ def notices(files: DataFrame, least: float = 0.8) -> DataFrame:
     """
     spark = files.sparkSession
     lines = files.filter("path IS NOT NULL").select("path", F.explode(F.split("text", "\n")).alias("line")).filter(F.col("line").rlike(SIGNS))
+    # The texts are read once; all that follows rereads only these few lines.
+    lines = staged(lines, "licence-lines")
     # Each distinct line is compared once, however many files repeat it.
     distinct = lines.groupBy("line").agg(F.count("*").alias("n"))
     templates = spark.createDataFrame([(i, name, text) for i, (name, text) in enumerate(TEMPLATES)], "template int, licence string, line string")
