@@ -226,10 +226,3 @@ def model_from_rows(rows) -> Model:
 def batch_of(timestamp: Column, seconds: int = C.SECONDS_PER_BATCH) -> Column:
     """Batch number of a message time: whole days (by default) since 1970-01-01 UTC."""
     return F.floor(F.unix_micros(timestamp) / F.lit(seconds * 1_000_000)).cast("bigint")
-
-
-def centers_by_batch(models: DataFrame) -> DataFrame:
-    """(batch_id, centers) with the centres of each model version in cluster order."""
-    ordered = F.array_sort(F.collect_list(F.struct("cluster", "center")))
-    return (models.groupBy("batch_id").agg(ordered.alias("_c"))
-            .select("batch_id", F.transform("_c", lambda s: s["center"]).alias("centers")))

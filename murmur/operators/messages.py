@@ -1,7 +1,7 @@
 """Operators over message-log rows (topic, partition, offset, timestamp, key, value).
 
 All of them are narrow (no shuffle) except the counts, which aggregate partially on
-the map side, and the tail, which joins each row to its partition's maximum offset.
+the map side, and the tail, which keeps the highest offsets of each partition.
 """
 
 from __future__ import annotations

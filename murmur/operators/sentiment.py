@@ -18,7 +18,7 @@ For each text:
 
 Plan: tokens are exploded with their positions and joined to the lexicon and the
 shifter table (broadcast by the planner when small), and only the rows that matter (lexicon hits,
-shifters, and one sentinel row per text carrying the row's other columns) are
+shifters, and the first token of each text, which alone carries the row's other columns) are
 regrouped by the row key. The rules then run per text with higher-order functions.
 """
 
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur import config as C
+from murmur.operators.tokens import explode_tokens
 
 # Python's str.split() white space: ASCII white space, the separators U+001C..U+001F,
 # U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F and U+3000.
@@ -100,24 +101,22 @@ def score_sentiment(df: DataFrame, text: str, key: list[str], lexicon: DataFrame
         _emphasis(F.col("_text")).alias("_amp"),
     )
     per_row = ["_text", "_n", "_n_upper", "_but", "_amp"] + carry
-    exploded = base.select(*key, *per_row, F.posexplode_outer("_toks").alias("_pos", "_tok"))
+    exploded = explode_tokens(base, key, "_toks", per_row)
 
     lex = lexicon.select(F.col("word").alias("_lw"), F.col("valence").cast("double").alias("_val"))
     shf = shifters.select(F.col("word").alias("_sw"), F.col("kind").alias("_kind"),
                           F.col("weight").cast("double").alias("_weight"))
-    low = F.lower(F.col("_tok"))
+    low = F.lower(F.col("token"))
     joined = (exploded.join(lex, low == F.col("_lw"), "left")
                       .join(shf, low == F.col("_sw"), "left"))
-    sentinel = F.col("_pos").isNull() | (F.col("_pos") == 0)
     hit = F.col("_val").isNotNull() | F.col("_kind").isNotNull()
-    useful = joined.where(sentinel | hit)
-    hit_struct = F.when(hit, F.struct(F.col("_pos").alias("pos"), F.col("_val").alias("valence"),
-                                      _is_upper(F.col("_tok")).alias("upper"),
+    useful = joined.where(F.col("row").isNotNull() | hit)
+    hit_struct = F.when(hit, F.struct("pos", F.col("_val").alias("valence"),
+                                      _is_upper(F.col("token")).alias("upper"),
                                       F.col("_kind").alias("kind"), F.col("_weight").alias("weight")))
     grouped = useful.groupBy(*key).agg(
-        *[F.any_value(F.when(sentinel, F.col(c)), True).alias(c) for c in per_row],
-        F.array_sort(F.collect_list(hit_struct)).alias("_hits"),
-    )
+        F.any_value("row", True).alias("_row"), F.array_sort(F.collect_list(hit_struct)).alias("_hits"),
+    ).select(*key, *[F.col("_row")[c].alias(c) for c in per_row], "_hits")
 
     cap_diff = (F.col("_n_upper") > 0) & (F.col("_n_upper") < F.col("_n"))
     vals = _final_valences(F.col("_hits"), cap_diff, F.col("_but"))

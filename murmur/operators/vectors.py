@@ -8,22 +8,25 @@ token occurrences that have one; with none it is the zero vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmur.config import VECTOR_DIM
+from murmur.operators.tokens import explode_tokens
 
 
 def split_word_vectors(model: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFrame, DataFrame]:
     """(usable words with their vectors unchanged, set-aside entries with word, length and reason)."""
-    copies = F.count(F.lit(1)).over(Window.partitionBy("word"))
+    repeated = model.groupBy("word").count().where("count > 1").select("word", F.lit(True).alias("_repeated"))
     vec = F.col("vector")
     finite = F.forall(vec, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
-    reason = (F.when(F.col("_copies") > 1, F.lit("repeated_word"))
+    reason = (F.when(F.col("_repeated"), F.lit("repeated_word"))
               .when(vec.isNull(), F.lit("null_vector"))
               .when(F.size(vec) != dim, F.lit("wrong_length"))
               .when(~finite, F.lit("non_finite")))
-    checked = model.select("word", "vector", copies.alias("_copies")).withColumn("reason", reason)
+    checked = model.select("word", "vector").join(repeated, "word", "left").withColumn("reason", reason)
     valid = checked.where(F.col("reason").isNull()).select("word", "vector")
     rejected = checked.where(F.col("reason").isNotNull()).select(
         "word", F.size(vec).alias("vector_length"), "reason")
@@ -46,17 +49,17 @@ def doc_vectors(tokens: DataFrame, key: list[str], valid: DataFrame, dim: int =
                 carry: list[str] | None = None) -> DataFrame:
     """key + carry, known_tokens and the mean vector of the rows' non-empty ``tokens``.
 
-    Token occurrences are looked up, then regrouped by row: the vectors of one row
-    (as many as it has known tokens) are summed element-wise in token order.
-    ``carry`` columns must be determined by ``key``.
+    Token occurrences are looked up and their vectors summed by row before they are shuffled, so
+    one vector per row leaves a task. ``carry`` columns must be determined by ``key``.
     """
-    group = list(key) + [c for c in (carry or []) if c not in key]
-    occ = tokens.select(*group, F.explode("tokens").alias("_tok"))
-    joined = occ.join(_lookup(valid), F.col("_tok") == F.col("_word"), "left")
-    agg = joined.groupBy(*group).agg(F.count("_vec").alias("known_tokens"),
-                                     F.collect_list("_vec").alias("_vecs"))
-    zero = F.array_repeat(F.lit(0.0), dim)
-    total = F.aggregate("_vecs", zero, lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-    known = F.col("known_tokens")
-    mean = F.when(known > 0, F.transform(total, lambda x: x / known)).otherwise(zero)
-    return agg.select(*group, known.cast("int").alias("known_tokens"), mean.alias("vector"))
+    carry = [c for c in (carry or []) if c not in key]
+    lookup = valid.select(F.col("word").alias("_word"), array_to_vector("vector").alias("_vec"))
+    occ = explode_tokens(tokens, key, "tokens", carry).join(lookup, F.col("token") == F.col("_word"), "left")
+    known = F.col("_vec").isNotNull()
+    zeros = F.array_repeat(F.lit(0.0), dim)
+    summed = occ.where(known | F.col("row").isNotNull()).groupBy(*key).agg(
+        F.any_value("row", True).alias("_row"), F.count("_vec").cast("int").alias("known_tokens"),
+        Summarizer.sum(F.coalesce("_vec", array_to_vector(zeros))).alias("_sum"))
+    n = F.greatest("known_tokens", F.lit(1))
+    mean = F.transform(vector_to_array("_sum"), lambda x: x / n)
+    return summed.select(*key, *[F.col("_row")[c].alias(c) for c in carry], "known_tokens", mean.alias("vector"))

@@ -37,10 +37,11 @@ def retweet_versions(tweets: DataFrame) -> DataFrame:
     return to_versions(tweets.where(F.col("is_retweet")))
 
 
-def to_versions(tweets: DataFrame) -> DataFrame:
-    """Originals and retweets as version rows in one projection (one scan, no union)."""
+def to_versions(tweets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Originals and retweets as version rows, with ``carry``, in one projection (one scan, no union)."""
     rt = F.col("is_retweet")
     return tweets.select(
+        *carry,
         F.col("id"),
         F.when(rt, F.col("rt_id")).otherwise(F.col("id")).alias("orig_id"),
         F.when(rt, F.col("rt_retweet_count")).otherwise(F.lit(0).cast("bigint")).alias("ret_count"),
@@ -86,6 +87,17 @@ def latest_snapshot(versions: DataFrame) -> DataFrame:
     return agg.select("orig_id", *snapshot_columns())
 
 
+def daily_growth(versions: DataFrame) -> DataFrame:
+    """Per tweet and ``day``: the day's highest retweet count and its change since the tweet's day before.
+
+    Versions without a count of 0 or more do not count. The window sees one row a day and tweet.
+    """
+    daily = (versions.where(F.col("ret_count") > -1).groupBy("orig_id", "day")
+             .agg(F.max("ret_count").alias("latest_ret_count")))
+    earlier = F.lag("latest_ret_count").over(Window.partitionBy("orig_id").orderBy("day"))
+    return daily.withColumn("growth", F.col("latest_ret_count") - earlier)
+
+
 def top_versions(versions: DataFrame, by: str, k: int = 1) -> DataFrame:
     """The k version rows with the highest ``by`` (NULLs last), originals first, then lowest id."""
     return versions.orderBy(F.col(by).desc_nulls_last(), F.col("is_retweet").asc(),

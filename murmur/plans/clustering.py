@@ -12,7 +12,7 @@ by batch_id, so each batch's update reads just its own partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmur import config as C
@@ -21,8 +21,8 @@ from murmur.functions import text as X
 from murmur.operators import kmeans as K
 from murmur.operators import messages as M
 from murmur.operators import vectors as W
+from murmur.operators.sentiment import score_sentiment
 from murmur.plans.feed import live_feed
-from murmur.plans.sentiment import token_scores
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
@@ -31,17 +31,27 @@ SCORES = ["pos", "neg", "neu"]
 
 
 def message_tokens(messages: DataFrame) -> DataFrame:
-    """key, timestamp and non-empty tokens of kept messages with a usable text."""
+    """key, batch_id and non-empty tokens of kept messages with a usable text."""
     kept = M.kept_objects(messages, fields=P.TEXT_FIELDS)
     text = P.json_string(F.col("obj")["text"])
-    texts = kept.select(*KEY, "timestamp", text.alias("text")).where(F.col("text") != "")
-    return texts.select(*KEY, "timestamp", X.tokenize(F.col("text")).alias("tokens")).where(F.size("tokens") > 0)
+    texts = kept.select(*KEY, K.batch_of(F.col("timestamp")).alias("batch_id"), text.alias("text"))
+    tokens = texts.where(F.col("text") != "").withColumn("tokens", X.tokenize(F.col("text"))).drop("text")
+    return tokens.where(F.size("tokens") > 0)
 
 
 def points_from_tokens(tokens: DataFrame, valid_vectors: DataFrame, dim: int = C.VECTOR_DIM) -> DataFrame:
     """key, batch_id, known_tokens, vector for each tokenized message."""
-    vecs = W.doc_vectors(tokens, KEY, valid_vectors, dim, carry=["timestamp"])
-    return vecs.select(*KEY, K.batch_of(F.col("timestamp")).alias("batch_id"), "known_tokens", "vector")
+    return W.doc_vectors(tokens, KEY, valid_vectors, dim, carry=["batch_id"])
+
+
+def scored_points(tokens: DataFrame, valid_vectors: DataFrame, lexicon: DataFrame, shifters: DataFrame) -> DataFrame:
+    """key, batch_id, vector and token sentiment of each message.
+
+    Both steps regroup tokens by message, so the second finds the rows where the first left them.
+    """
+    joined = tokens.withColumn("joined", X.join_tokens(F.col("tokens")))
+    points = W.doc_vectors(joined, KEY, valid_vectors, carry=["batch_id", "joined"])
+    return score_sentiment(points, "joined", KEY, lexicon, shifters, carry=["batch_id", "vector"])
 
 
 def live_tokens(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,7 +82,8 @@ def kmeans_update(spark: SparkSession, tables: str) -> DataFrame:
 
 def stage_points(points: DataFrame, path: str) -> DataFrame:
     """Write points partitioned by batch_id and read them back (each batch read alone later)."""
-    points.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    # Rebalancing gives each day few files and splits large days.
+    points.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
     return points.sparkSession.read.parquet(path)
 
 
@@ -137,23 +148,43 @@ def sentiment_sums(scored: DataFrame, groups: list[str]) -> DataFrame:
     return agg.select(*groups, "tweets", *[f"{s}_sum" for s in SCORES], *means)
 
 
-def cluster_sentiment(spark: SparkSession, tables: str) -> DataFrame:
-    """Token sentiment summed per cluster of the initial centres, with counts and means."""
+def live_scored_points(spark: SparkSession, tables: str) -> DataFrame:
     t = TableSet(spark, tables)
-    tokens = live_tokens(spark, tables)
     valid = W.split_word_vectors(t.word_vectors())[0]
-    points = K.assign(points_from_tokens(tokens, valid), K.initial_model().centers)
-    scores = token_scores(tokens, KEY, t.lexicon(), t.shifters())
-    return sentiment_sums(points.join(scores, KEY), ["cluster"])
+    return scored_points(live_tokens(spark, tables), valid, t.lexicon(), t.shifters())
+
+
+def cluster_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """Token sentiment summed per cluster of the initial centres, with counts and means."""
+    return sentiment_sums(K.assign(live_scored_points(spark, tables), K.initial_model().centers), ["cluster"])
 
 
 def cluster_sentiment_by_batch(spark: SparkSession, tables: str) -> DataFrame:
     """Token sentiment per (batch_id, cluster) under each batch's updated model."""
-    t = TableSet(spark, tables)
-    tokens = live_tokens(spark, tables)
-    valid = W.split_word_vectors(t.word_vectors())[0]
-    staged = stage_points(points_from_tokens(tokens, valid), scratch_path(spark, "kmeans-points"))
+    staged = stage_points(live_scored_points(spark, tables), scratch_path(spark, "kmeans-points"))
     versions = train(staged, batch_ids(staged), K.initial_model())
-    assigned = assign_by_batch(staged, versions)
-    scores = token_scores(tokens, KEY, t.lexicon(), t.shifters())
-    return sentiment_sums(assigned.join(scores, KEY), ["batch_id", "cluster"])
+    return sentiment_sums(assign_by_batch(staged, versions), ["batch_id", "cluster"])
+
+
+def cluster_terms(spark: SparkSession, tables: str, top: int = 10) -> DataFrame:
+    """The ``top`` most characteristic words of each day's clusters.
+
+    A word's score is its occurrences in the cluster times ln((N + 1) / (n + 1)), with n of the day's N
+    tweets containing it.
+    """
+    valid = W.split_word_vectors(TableSet(spark, tables).word_vectors())[0]
+    points = W.doc_vectors(live_tokens(spark, tables), KEY, valid, carry=["batch_id", "tokens"])
+    staged = stage_points(points, scratch_path(spark, "kmeans-points"))
+    assigned = assign_by_batch(staged, train(staged, batch_ids(staged), K.initial_model()))
+    words = assigned.select("batch_id", "cluster", "tokens", F.posexplode("tokens").alias("pos", "token"))
+    first = F.array_position("tokens", F.col("token")) == F.col("pos") + 1
+    counts = words.groupBy("batch_id", "cluster", "token").agg(
+        F.count("*").alias("occurrences"), F.count_if(first).alias("tweets"))
+    containing = F.sum("tweets").over(Window.partitionBy("batch_id", "token"))  # at most one row per cluster
+    sizes = staged.groupBy("batch_id").agg(F.count("*").alias("size"))
+    rarity = F.log((F.col("size") + 1) / (F.col("containing") + 1))
+    scored = (counts.withColumn("containing", containing).join(sizes, "batch_id")
+              .withColumn("score", F.round(F.col("occurrences") * rarity, 6)))
+    rank = F.row_number().over(Window.partitionBy("batch_id", "cluster").orderBy(F.desc("score"), "token"))
+    return (scored.withColumn("rank", rank).where(F.col("rank") <= top)
+            .select("batch_id", "cluster", "rank", "token", "occurrences", "score"))

@@ -134,12 +134,6 @@ def tail_partitions(spark: SparkSession, tables: str, n: int = TAIL_N) -> DataFr
     return M.tail_partitions(feed(spark, tables), n)
 
 
-def topic_tail(spark: SparkSession, tables: str, n: int = TAIL_N) -> DataFrame:
-    """The last ``n`` messages of each partition of the live topic as JSON records."""
-    tail = M.tail_partitions(live_feed(spark, tables), n)
-    return M.envelope_json(tail).select("partition", "offset", "record")
-
-
 def message_count(spark: SparkSession, tables: str) -> DataFrame:
     """Messages per topic, whatever their payload."""
     return M.message_count(feed(spark, tables))

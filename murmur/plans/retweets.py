@@ -11,10 +11,13 @@ report builds two derived tables, ``versions`` and ``latest``, and answers:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from murmur.operators import messages as M
 from murmur.operators import versions as V
+from murmur.operators.kmeans import batch_of
 from murmur.plans.archive import archive_tweets
-from murmur.plans.feed import DECODED_FEED_SQL, kept_tweets
+from murmur.plans.feed import DECODED_FEED_SQL, kept_tweets, live_feed
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
@@ -108,6 +111,13 @@ def top_retweeted_originals(spark: SparkSession, tables: str, k: int = 10) -> Da
     return V.top_latest(latest_snapshot(spark, tables), k)
 
 
+def retweet_growth(spark: SparkSession, tables: str) -> DataFrame:
+    """How the retweet count of each tweet grows over the UTC days of the live topic."""
+    day = F.date_from_unix_date(batch_of(F.col("timestamp")).cast("int")).alias("day")
+    tweets = M.kept_objects(live_feed(spark, tables)).select(day, *M.tweet_columns(F.col("obj")))
+    return V.daily_growth(V.to_versions(V.tweets_only(tweets), ("day",)))
+
+
 def build_report(spark: SparkSession, tables: str, out: str | None = None) -> dict[str, DataFrame]:
     """Write ``versions`` and ``latest`` under ``out`` (replacing earlier runs) and answer the queries.
 

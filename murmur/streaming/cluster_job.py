@@ -1,21 +1,20 @@
 """Cluster sentiment as a stream: streaming k-means over daily batches of relayed tweets.
 
-Each micro-batch of log rows is featurized (tokens, mean word vector, token
-sentiment) and staged under ``points/batch_id=<day>/epoch=<id>``, overwriting only
-its own epoch folders, so a replayed micro-batch replaces its points. The model is
-then brought up to date from the earliest day the micro-batch touched: starting from
-the newest stored model before that day (or the initial centres), every staged day
-from there on is applied in order, its model version is stored under
-``models/batch_id=<day>`` and its per-cluster sentiment under
-``sentiment/batch_id=<day>``, each replacing an earlier version of that day. A day's
-update is therefore applied exactly once to the model before it, whatever the
-micro-batch boundaries, retries or restarts; rows arriving late for a day recompute
-that day and the days after it. The first ten result rows of each day are shown,
-as the console preview of the original job did.
+Each micro-batch of log rows is featurized (tokens, mean word vector, token sentiment) and
+staged as its own ``epoch`` folder. Then the models of the days it touched are brought up to
+date. A day's update needs only the count and vector sum of each cluster's points under the
+model of the day before. These are stored with the model, so a micro-batch adds its own points
+and leaves the earlier ones unread. Rows arriving late for a day change that day's model, and
+the days after it are then summed anew.
+
+Every micro-batch writes its model versions to its own ``epoch`` folder, and the newest
+version of a day counts. A replayed micro-batch starts from the versions before it and replaces its own,
+so no day is decayed twice, whatever the micro-batch boundaries, retries or restarts.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,14 +23,13 @@ from murmur import config as C
 from murmur.config import LIVE_TOPIC
 from murmur.operators import kmeans as K
 from murmur.operators import vectors as W
-from murmur.plans.clustering import (KEY, SCORES, assign_by_batch, message_tokens,
-                                     points_from_tokens, sentiment_sums)
-from murmur.plans.sentiment import token_scores
+from murmur.plans.clustering import assign_by_batch, batch_ids, message_tokens, previous_models, scored_points, sentiment_sums
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
-from murmur.streaming.sinks import overwrite_partitions, run, trigger_options
+from murmur.streaming.sinks import run, trigger_options, write_epoch
 
 PREVIEW_ROWS = 10
+VERSION_SCHEMA = "batch_id bigint, cluster int, center array<double>, weight double, points bigint, sum array<double>"
 
 
 class ClusterJob:
@@ -54,56 +52,54 @@ class ClusterJob:
     def models(self) -> str:
         return f"{self.root}/models"
 
-    @property
-    def sentiment(self) -> str:
-        return f"{self.root}/sentiment"
-
     def featurize(self, log: DataFrame) -> DataFrame:
         tokens = message_tokens(log.where(F.col("topic") == LIVE_TOPIC))
-        points = points_from_tokens(tokens, self.valid)
-        scores = token_scores(tokens, KEY, self.lexicon, self.shifters)
-        return points.join(scores, KEY)
+        return scored_points(tokens, self.valid, self.lexicon, self.shifters)
 
-    def _stored_model_before(self, spark: SparkSession, day: int) -> K.Model:
+    def versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The newest model of each day, k rows a day; with ``before``, as of the micro-batches before that one."""
         try:
-            models = spark.read.parquet(self.models).where(F.col("batch_id") < day)
+            stored = spark.read.parquet(self.models)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.start
-        last = models.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return self.start
-        return K.model_from_rows(models.where(F.col("batch_id") == last).collect())  # k rows
+            return spark.createDataFrame([], VERSION_SCHEMA)
+        if before is not None:
+            stored = stored.where(F.col("epoch") < before)
+        newest = F.max("epoch").over(Window.partitionBy("batch_id"))
+        return stored.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).drop("epoch", "_newest")
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        features = self.featurize(batch).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
-        overwrite_partitions(features, self.points, ["batch_id", "epoch"])
-        try:
-            staged = spark.read.parquet(self.points)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        write_epoch(self.featurize(batch), self.points, epoch_id)
+        staged = spark.read.parquet(self.points)
+        own = staged.where(F.col("epoch") == int(epoch_id))
+        touched = batch_ids(own)
+        if not touched:
             return
-        mine = staged.where(F.col("epoch") == int(epoch_id)).select("batch_id").distinct()
-        days_here = sorted(r["batch_id"] for r in mine.collect())  # one value per day
-        if not days_here:
-            return
-        days = sorted(r["batch_id"] for r in
-                      staged.where(F.col("batch_id") >= days_here[0]).select("batch_id").distinct().collect())
-        model = self._stored_model_before(spark, days_here[0])
-        versions = []
+        first = touched[0]
+        days = batch_ids(staged.where(F.col("batch_id") >= first))
+        known = self.versions(spark, int(epoch_id)).where(F.col("batch_id") <= first)
+        last = known.where(F.col("batch_id") < first).agg(F.max("batch_id")).first()[0]
+        rows = known.where(F.col("batch_id").isin(first, -1 if last is None else last)).collect()  # 2 k rows
+        before, so_far = ([r for r in rows if r["batch_id"] == day] for day in (last, first))
+        model = K.model_from_rows(before) if before else self.start
+        counts, sums = np.zeros(len(model.weights), np.int64), np.zeros(model.centers.shape)
+        for r in so_far:
+            counts[r["cluster"]], sums[r["cluster"]] = r["points"], r["sum"]
+        versions, stored = [], []
         for day in days:  # one aggregate job per day; each day needs the model of the day before
-            model, _ = K.update_batch(staged.where(F.col("batch_id") == day), model, self.decay)
+            points = own if day == first else staged
+            added = K.collect_stats(K.cluster_stats(points.where(F.col("batch_id") == day), model.centers), *sums.shape)
+            counts, sums = counts + added[0], sums + added[1]
+            model = K.apply_update(model, counts, sums, self.decay)
             versions.append((day, model))
-        overwrite_partitions(K.model_frame(spark, versions), self.models, ["batch_id"])
-        points = staged.where(F.col("batch_id").isin(days))
-        assigned = assign_by_batch(points, versions)
-        overwrite_partitions(sentiment_sums(assigned, ["batch_id", "cluster"]), self.sentiment, ["batch_id"])
+            stored += [(*row, int(n), total.tolist()) for row, n, total in zip(K.model_rows(day, model), counts, sums)]
+            counts, sums = np.zeros_like(counts), np.zeros_like(sums)
+        write_epoch(spark.createDataFrame(stored, VERSION_SCHEMA), self.models, epoch_id)
         if self.show_preview:
-            shown = spark.read.parquet(self.sentiment).where(F.col("batch_id").isin(days))
-            preview(shown).orderBy("batch_id", "cluster").show(PREVIEW_ROWS * len(days), truncate=False)
+            shown = preview(sentiment_sums(assign_by_batch(own, versions), ["batch_id", "cluster"]))
+            shown.orderBy("batch_id", "cluster").show(PREVIEW_ROWS * len(touched), truncate=False)
 
     def start_stream(self, log: DataFrame, checkpoint: str | None = None,
                      available_now: bool = True, processing_time: str | None = None):
@@ -111,9 +107,18 @@ class ClusterJob:
                 .option("checkpointLocation", checkpoint or f"{self.root}/checkpoint")
                 .trigger(**trigger_options(available_now, processing_time)).start())
 
-    def results(self, spark: SparkSession) -> DataFrame:
-        cols = ["batch_id", "cluster", "tweets"] + [f"{s}_sum" for s in SCORES] + [f"{s}_mean" for s in SCORES]
-        return spark.read.parquet(self.sentiment).select(*cols)
+    def results(self, spark: SparkSession, previous: bool = False) -> DataFrame:
+        """Sentiment per (batch_id, cluster) of all staged points, each assigned by the model of its own day.
+
+        With ``previous``, by the model as it stood before that day.
+        """
+        by_day: dict[int, list] = {}
+        for r in self.versions(spark).select("batch_id", "cluster", "center", "weight").collect():  # k rows a day
+            by_day.setdefault(r["batch_id"], []).append(r)
+        models = [(day, K.model_from_rows(by_day[day])) for day in sorted(by_day)]
+        if previous:
+            models = previous_models(sorted(by_day), models, self.start)
+        return sentiment_sums(assign_by_batch(spark.read.parquet(self.points), models), ["batch_id", "cluster"])
 
 
 def run_cluster_job(spark: SparkSession, tables: str, root: str | None = None,
@@ -125,9 +130,17 @@ def run_cluster_job(spark: SparkSession, tables: str, root: str | None = None,
     return job
 
 
-def cluster_sentiment_job(spark: SparkSession, tables: str) -> DataFrame:
-    """Sentiment sums per (batch_id, cluster) from the streaming job run over the whole live topic."""
-    return run_cluster_job(spark, tables).results(spark)
+def cluster_sentiment_job(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Sentiment sums per (batch_id, cluster) from the streaming job run over the whole live topic.
+
+    A run with the ``root`` of an earlier one goes on where that one stopped.
+    """
+    return run_cluster_job(spark, tables, root).results(spark)
+
+
+def cluster_sentiment_stream_previous(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """The same sums with each tweet assigned by the model before its own day, as a live prediction would be."""
+    return run_cluster_job(spark, tables, root).results(spark, previous=True)
 
 
 def preview(results: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:

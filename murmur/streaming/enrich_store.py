@@ -34,10 +34,13 @@ def start_enrich_store(source: DataFrame, table: str, checkpoint: str, lexicon:
             .trigger(**trigger_options(available_now, processing_time)).start())
 
 
-def feed_enrich_store(spark: SparkSession, tables: str) -> DataFrame:
-    """Relay the live topic, then enrich and store the relayed tweets; returns the stored table."""
+def feed_enrich_store(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Relay the live topic, then enrich and store the relayed tweets; returns the stored table.
+
+    A run with the ``root`` of an earlier one goes on where that one stopped.
+    """
     t = TableSet(spark, tables)
-    root = run_relay(spark, tables)
+    root = run_relay(spark, tables, root)
     source = spark.readStream.schema(relay_output(spark, root).schema).parquet(f"{root}/out")
     table = f"{root}/enriched"
     run(start_enrich_store(source, table, f"{root}/enrich-checkpoint", t.lexicon(), t.shifters()))

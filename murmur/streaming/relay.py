@@ -57,9 +57,12 @@ def relay_output(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def feed_relay(spark: SparkSession, tables: str) -> DataFrame:
-    """The relayed messages (partition and offset of origin, value bytes unchanged)."""
-    return relay_output(spark, run_relay(spark, tables)).select("partition", "offset", "value")
+def feed_relay(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """The relayed messages (partition and offset of origin, value bytes unchanged).
+
+    A run with the ``root`` of an earlier one goes on where that one stopped.
+    """
+    return relay_output(spark, run_relay(spark, tables, root)).select("partition", "offset", "value")
 
 
 def relay_output_count(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,29 +1,62 @@
-"""Tail a topic: show the last messages of each partition, then follow newer ones.
+"""Tail a topic: the last messages of each partition, then every newer one as it arrives.
 
-The batch part is ``murmur.plans.feed.topic_tail``. Following starts a stream just
-after the tail (on Kafka, ``startingOffsets`` per partition) and prints each newer
-message as the same JSON record.
+The end of each partition is read once. Messages just before it are the tail, messages from it
+on are newer, so none is shown twice or left out.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmur.config import LIVE_TOPIC, TAIL_N
 from murmur.operators.messages import envelope_json
+from murmur.sources.tables import TableSet
+from murmur.streaming.sinks import run, trigger_options
 
 
-def next_offsets(tail: DataFrame) -> dict[str, dict[int, int]]:
-    """{topic: {partition: next offset}} after the tail (one entry per log partition)."""
-    ends = tail.groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()
+def next_offsets(log: DataFrame) -> dict[str, dict[int, int]]:
+    """{topic: {partition: next offset}} of every partition, as a topic source takes for its start."""
+    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()  # one row per log partition
     out: dict[str, dict[int, int]] = {}
     for r in ends:
         out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["end"]) + 1
     return out
 
 
-def follow(log_stream: DataFrame, processing_time: str = "1 second"):
-    """Print every message of ``log_stream`` as a JSON envelope record on the console."""
-    records = envelope_json(log_stream).select("record")
-    return (records.writeStream.format("console").option("truncate", "false")
-            .trigger(processingTime=processing_time).start())
+def past_end(log: DataFrame, ends: dict[str, dict[int, int]]) -> DataFrame:
+    """``log`` with ``past``: how far each message lies past the end of its partition, negative before it.
+
+    All messages of a partition without an end lie past it.
+    """
+    rows = [(topic, partition, offset) for topic, parts in ends.items() for partition, offset in parts.items()]
+    known = log.sparkSession.createDataFrame(rows, "topic string, partition int, next bigint")
+    past = F.coalesce(F.col("offset") - F.col("next"), F.lit(0))
+    return log.join(F.broadcast(known), ["topic", "partition"], "left").withColumn("past", past).drop("next")
+
+
+def start_follow(log: DataFrame, ends: dict[str, dict[int, int]], show: Callable[[str], None] = print,
+                 available_now: bool = False, processing_time: str | None = "1 second"):
+    """Show each message of the stream ``log`` past ``ends`` as a JSON record, in order within a partition."""
+    def show_batch(batch: DataFrame, epoch_id: int) -> None:
+        for row in batch.orderBy("topic", "partition", "offset").select("record").toLocalIterator():
+            show(row["record"])
+
+    newer = past_end(log, ends).where(F.col("past") >= 0)
+    return (envelope_json(newer).writeStream.foreachBatch(show_batch)
+            .trigger(**trigger_options(available_now, processing_time)).start())
+
+
+def topic_tail(spark: SparkSession, tables: str, n: int = TAIL_N, show: Callable[[str], None] = print) -> DataFrame:
+    """The last ``n`` offsets of each partition of the live topic as JSON records.
+
+    Messages that arrive after the ends were read are shown too. ``start_follow`` goes on for as long as it runs.
+    """
+    t = TableSet(spark, tables)
+    live = F.col("topic") == LIVE_TOPIC
+    ends = next_offsets(t.feed().where(live))
+    run(start_follow(t.feed_stream().where(live), ends, show, available_now=True, processing_time=None))
+    tail = past_end(t.feed().where(live), ends).where((F.col("past") < 0) & (F.col("past") >= -n))
+    return envelope_json(tail).select("partition", "offset", "record")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import shutil
 import tempfile
@@ -21,7 +22,9 @@ from murmur.sources.tables import TableSet
 from murmur.streaming import aggregates as G
 from murmur.streaming import cluster_job as CJ
 from murmur.streaming import enrich_store as E
+from murmur.streaming import hashtags as H
 from murmur.streaming import relay as RL
+from murmur.streaming import tail as TL
 from murmur.streaming.sinks import run
 
 PARTS = 4
@@ -97,9 +100,13 @@ def test_versions_counts_and_latest_streams(spark, split_tables, scratch):
     run(G.start_message_counts(log, f"{scratch}/c", f"{scratch}/cck"))
     assert _bag(spark.read.parquet(f"{scratch}/c").collect()) == _bag(
         M.message_count(TableSet(spark, full).feed()).collect())
-    run(G.start_latest_stream(_live(full)(spark), f"{scratch}/l", f"{scratch}/lck", buckets=4))
-    got = spark.read.parquet(f"{scratch}/l").select(*V.LATEST_COLUMNS)
-    assert _bag(got.collect()) == _bag(R.latest_snapshot(spark, full).collect())
+    run(G.start_latest_stream(_live(full)(spark), f"{scratch}/l", f"{scratch}/lck"))
+    got = G.read_latest(spark, f"{scratch}/l")
+    want = _bag(R.latest_snapshot(spark, full).collect())
+    assert _bag(got.collect()) == want
+    G.compact_latest(spark, f"{scratch}/l", f"{scratch}/compact")
+    assert spark.read.parquet(f"{scratch}/compact").count() == len(want)
+    assert _bag(G.read_latest(spark, f"{scratch}/compact").collect()) == want
 
 
 def test_enrich_store_equals_batch(spark, split_tables, scratch):
@@ -116,7 +123,7 @@ def test_cluster_job_equals_batch_and_replays_once(spark, split_tables, scratch)
     t = TableSet(spark, full)
     job = CJ.ClusterJob(f"{scratch}/job", t.word_vectors(), t.lexicon(), t.shifters(), show_preview=False)
     run(job.start_stream(_live(full)(spark)))
-    models = {(r["batch_id"], r["cluster"]): (r["center"], r["weight"]) for r in spark.read.parquet(job.models).collect()}
+    models = {(r["batch_id"], r["cluster"]): (r["center"], r["weight"]) for r in job.versions(spark).collect()}
     batch = {(r["batch_id"], r["cluster"]): (r["center"], r["weight"])
              for r in CL.kmeans_stream_model(spark, full).collect()}
     assert models.keys() == batch.keys()
@@ -128,11 +135,65 @@ def test_cluster_job_equals_batch_and_replays_once(spark, split_tables, scratch)
     key = ["batch_id", "cluster", "tweets"]
     assert _bag(sums.select(*key).collect()) == _bag(want.select(*key).collect())
     # Replaying the last micro-batch does not decay its days twice.
-    before = _bag(spark.read.parquet(job.models).collect())
+    before = _bag(job.versions(spark).select("batch_id", "cluster", "weight").collect())
     last = spark.read.parquet(job.points).agg(F.max("epoch")).first()[0]
     files = sorted(os.listdir(f"{full}/feed_messages.parquet"))
     job.process(spark.read.parquet(f"{full}/feed_messages.parquet/{files[last]}"), last)
-    after = _bag(spark.read.parquet(job.models).collect())
+    after = _bag(job.versions(spark).select("batch_id", "cluster", "weight").collect())
     assert len(after) == len(before)
     for a, b in zip(after, before):
-        assert a[0] == b[0] and a[1] == b[1] and a[2] == pytest.approx(b[2], rel=1e-9)
+        assert a == pytest.approx(b, rel=1e-9)
+
+
+def _same(got, want):
+    """Equal rows whatever their order; decimals may differ in the last places."""
+    got, want = _bag(got.collect()), _bag(want.collect())
+    assert len(got) == len(want) > 0
+    for a, b in zip(got, want):
+        assert len(a) == len(b)
+        assert all(x == (pytest.approx(y, rel=1e-9, abs=1e-9) if isinstance(y, float) else y) for x, y in zip(a, b)), (a, b)
+
+
+def test_jobs_resume_after_a_stop(spark, sf01, scratch):
+    """Each job runs on three parts of the log, stops, and goes on when the fourth has arrived."""
+    tables = f"{scratch}/tables"
+    os.makedirs(f"{scratch}/full")
+    os.makedirs(tables)
+    _copy_tables(sf01, f"{scratch}/full", PARTS)
+    _copy_tables(sf01, tables, PARTS - 1)
+    jobs = {"relay": RL.feed_relay, "enriched": E.feed_enrich_store, "counts": G.message_count_stream,
+            "versions": G.tweet_versions_stream, "latest": G.latest_snapshot_stream, "hashtags": H.hashtag_sentiment,
+            "clusters": CJ.cluster_sentiment_job}
+    first = {name: job(spark, tables, f"{scratch}/{name}").count() for name, job in jobs.items()}
+    _add_last_part(f"{scratch}/full", tables)
+    got = {name: job(spark, tables, f"{scratch}/{name}") for name, job in jobs.items()}
+    live = TableSet(spark, tables).feed().where(F.col("topic") == LIVE_TOPIC)
+    assert got["relay"].count() == M.drop_control(live)[0].count() > first["relay"]
+    _same(got["enriched"].select("partition", "offset", "document"),
+          S.enriched_documents(spark, tables).select("partition", "offset", "document"))
+    _same(got["counts"], M.message_count(TableSet(spark, tables).feed()))
+    _same(got["versions"].na.fill(-9).na.fill(""), R.tweet_versions(spark, tables).na.fill(-9).na.fill(""))
+    _same(got["latest"].na.fill(-9), R.latest_snapshot(spark, tables).na.fill(-9))
+    _same(got["clusters"], CL.cluster_sentiment_by_batch(spark, tables))
+    _same(got["hashtags"], H.hashtag_sentiment(spark, tables))
+    # The same tweets, assigned by the model before their day.
+    total = lambda df: df.groupBy("batch_id").agg(F.sum("tweets"), F.sum("pos_sum"))
+    _same(total(CJ.cluster_sentiment_stream_previous(spark, tables, f"{scratch}/clusters")), total(got["clusters"]))
+
+
+def test_tail_then_follow(spark, scratch):
+    """The tail stops where following starts, also for partitions that are new."""
+    os.makedirs(f"{scratch}/log")
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
+    rows = lambda places: spark.createDataFrame([("tweet_feed", p, o, None, None, b"{}") for p, o in places], schema)
+    old = rows([(0, 5), (0, 6), (0, 8), (1, 3)])
+    old.coalesce(1).write.parquet(f"{scratch}/log/feed_messages.parquet")
+    shown = []
+    tail = TL.topic_tail(spark, f"{scratch}/log", n=2, show=shown.append)
+    assert _bag(tail.select("partition", "offset").collect()) == [(0, 8), (1, 3)] and not shown
+    ends = TL.next_offsets(old)
+    assert ends == {"tweet_feed": {0: 9, 1: 4}}
+    rows([(0, 9), (0, 10), (2, 0)]).coalesce(1).write.mode("append").parquet(f"{scratch}/log/feed_messages.parquet")
+    stream = TableSet(spark, f"{scratch}/log").feed_stream()
+    run(TL.start_follow(stream, ends, shown.append, available_now=True, processing_time=None))
+    assert [(r["partition"], r["offset"]) for r in map(json.loads, shown)] == [(0, 9), (0, 10), (2, 0)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from murmur.operators import kmeans as K
 from murmur.operators import vectors as W
 from murmur.plans import clustering as CL
+from murmur.plans import sentiment as S
 from murmur.plans import text as TX
 from murmur.plans import vectors as PV
 from tests import brute
@@ -136,6 +140,30 @@ def test_cluster_sentiment_sums(spark, sf01):
     rows = CL.cluster_sentiment(spark, sf01).collect()
     assigned = CL.assign_clusters(spark, sf01)
     assert sum(r["tweets"] for r in rows) == assigned.count()
+    scores = {(r["topic"], r["partition"], r["offset"]): r for r in S.token_sentiment(spark, sf01).collect()}
+    sums = Counter()
+    for r in assigned.collect():
+        for name in ("pos", "neg", "neu"):
+            sums[r["cluster"], name] += scores[r["topic"], r["partition"], r["offset"]][name]
+    for r in rows:
+        for name in ("pos", "neg", "neu"):
+            assert r[f"{name}_sum"] == pytest.approx(sums[r["cluster"], name])
     for r in rows:
         assert r["pos_mean"] == pytest.approx(r["pos_sum"] / r["tweets"])
     assert assigned.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_cluster_terms_match_python(spark, sf01):
+    tokens = {(r["topic"], r["partition"], r["offset"]): r["tokens"] for r in TX.nonempty_tokens(spark, sf01).collect()}
+    sizes, containing, occurrences = Counter(), Counter(), defaultdict(Counter)
+    for r in CL.cluster_assignments(spark, sf01).collect():
+        words = tokens[r["topic"], r["partition"], r["offset"]]
+        sizes[r["batch_id"]] += 1
+        containing.update((r["batch_id"], w) for w in set(words))
+        occurrences[r["batch_id"], r["cluster"]].update(words)
+    want = set()
+    for (day, cluster), words in occurrences.items():
+        scored = sorted((-round(n * math.log((sizes[day] + 1) / (containing[day, w] + 1)), 6), w) for w, n in words.items())
+        want |= {(day, cluster, rank, w, words[w]) for rank, (_, w) in enumerate(scored[:10], 1)}
+    got = CL.cluster_terms(spark, sf01).select("batch_id", "cluster", "rank", "token", "occurrences")
+    assert {tuple(r) for r in got.collect()} == want

@@ -150,3 +150,25 @@ def test_publish_strips_one_carriage_return(spark):
     got = [bytes(r["value"]) for r in A.publish_frame(df).orderBy("line").collect()]
     assert got == [b"a\r", b"", b"b"]
     assert A.publish_frame(df).where(F.col("value").isNull()).count() == 0
+
+
+def test_lines_of_a_file_stay_together_and_in_order(spark):
+    lines = [(f"f{i % 3}", i, f"line {i}") for i in range(60, 0, -1)]
+    df = spark.createDataFrame(lines, "file string, line bigint, value string").repartition(5)
+    placed = A.in_file_order(A.publish_frame(df), 4).withColumn("task", F.spark_partition_id()).collect()
+    for file in ("f0", "f1", "f2"):
+        mine = [r for r in placed if r["file"] == file]
+        assert len({(r["partition"], r["task"]) for r in mine}) == 1
+        assert [r["line"] for r in mine] == sorted(r["line"] for r in mine)
+
+
+def test_daily_growth(spark):
+    rows = [(1, 1, 5), (1, 1, 9), (1, 3, 7), (1, 4, None), (2, 2, -1), (2, 3, 0), (None, 1, 2), (None, 2, 4)]
+    got = V.daily_growth(spark.createDataFrame(rows, "orig_id bigint, day int, ret_count bigint"))
+    assert {tuple(r) for r in got.collect()} == {(1, 1, 9, None), (1, 3, 7, -2), (2, 3, 0, None), (None, 1, 2, None), (None, 2, 4, 2)}
+
+
+def test_retweet_growth_peaks_at_the_latest_snapshot(spark, tables):
+    peaks = {r[0]: r[1] for r in R.retweet_growth(spark, tables).groupBy("orig_id").agg(F.max("latest_ret_count")).collect()}
+    latest = {r["orig_id"]: r["latest_ret_count"] for r in R.latest_snapshot(spark, tables).collect()}
+    assert peaks == {k: n for k, n in latest.items() if n > -1}
