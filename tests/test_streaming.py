@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import json
 import os
 import shutil
@@ -197,3 +198,18 @@ def test_tail_then_follow(spark, scratch):
     stream = TableSet(spark, f"{scratch}/log").feed_stream()
     run(TL.start_follow(stream, ends, shown.append, available_now=True, processing_time=None))
     assert [(r["partition"], r["offset"]) for r in map(json.loads, shown)] == [(0, 9), (0, 10), (2, 0)]
+
+
+def test_hashtag_counts_match_python(spark, tables, scratch):
+    want = collections.Counter()
+    for r in pq.read_table(f"{tables}/feed_messages.parquet").to_pylist():
+        try:
+            tweet = json.loads((r["value"] or b"").decode("utf-8", "replace"))
+        except ValueError:
+            continue
+        if r["topic"] != LIVE_TOPIC or not isinstance(tweet, dict) or "limit" in tweet or not isinstance(tweet.get("text"), str):
+            continue
+        for tag in {h["text"].lower() for h in (tweet.get("entities") or {}).get("hashtags") or [] if h.get("text")}:
+            want[int(r["timestamp"].timestamp() // 3600), tag] += 1
+    got = H.hashtag_sentiment(spark, tables, scratch).selectExpr("unix_seconds(hour) div 3600", "hashtag", "tweets")
+    assert {(hour, tag): n for hour, tag, n in got.collect()} == want
