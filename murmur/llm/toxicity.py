@@ -1,6 +1,7 @@
 """A toxicity classifier that does not hold the naming of a group against a text.
 
-A logistic model over the distinct words of a text is trained on labelled documents. For each one
+A logistic model over the distinct words of a text, and over the shares of its words that begin alike,
+is trained on labelled documents. The shares catch inflected and compound words. For each document
 that names a group of people, a counterfactual copy names another group instead, and the
 training penalises the change of score between the two. So a group's name gets little
 weight of its own even where labelled toxic texts mention that group more often.
@@ -10,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +34,45 @@ IDENTITY_TERMS = [
 SWAPS = {term: terms[(i + 1) % len(terms)] for terms in IDENTITY_TERMS for i, term in enumerate(terms)}
 
 
-def distinct_words(text: str | None) -> set[str]:
-    return set(WORDS.findall((text or "").lower()))
+#: Words that share so many first letters count together.
+STEM = 4
+FEATURES = "array<struct<name: string, value: double>>"
 
 
-def _word_lists(text: Column) -> Column:
-    @F.arrow_udf("array<string>")
+def read_words(text: str | None) -> list[str]:
+    return WORDS.findall((text or "").lower())
+
+
+def features(words: Iterable[str]) -> dict[str, float]:
+    """1 for each distinct word, and for each stem, written with a star, a value that grows with its share of the words.
+
+    Identity terms have no stems, so that all of their weight is in the words that the training swaps.
+    """
+    words = list(words)
+    stems = Counter([word[:STEM] for word in words if len(word) >= STEM and word not in SWAPS])
+    # The 30 added words keep a single hit in a short text from counting as a large share.
+    scale = 100 / (len(words) + 30)
+    return dict.fromkeys(words, 1.0) | {f"{stem}*": min(2.0, n * scale) for stem, n in stems.items()}
+
+
+def _features(text: Column) -> Column:
+    @F.arrow_udf(FEATURES)
     def of_batch(texts: pa.Array) -> pa.Array:
-        return pa.array([list(distinct_words(t.as_py())) for t in texts], pa.list_(pa.string()))
+        kind = pa.list_(pa.struct([("name", pa.string()), ("value", pa.float64())]))
+        return pa.array([[{"name": k, "value": v} for k, v in sorted(features(read_words(t.as_py())).items())] for t in texts], kind)
 
     return of_batch(text)
 
 
 class Classifier:
-    """Weights of words; the score is the logistic function of their sum over a text's distinct words."""
+    """Weights of words and stems; the score is the logistic function of a text's weighted sum of features."""
 
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
 
-    def score(self, words: set[str]) -> float:
-        total = self.bias + sum(map(self.weights.__getitem__, sorted(words & self.weights.keys())))
+    def score(self, words: Iterable[str]) -> float:
+        found = features(words)
+        total = self.bias + sum(self.weights[name] * found[name] for name in sorted(found.keys() & self.weights.keys()))
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, total))))
 
     def scores(self, text: Column) -> Column:
@@ -59,67 +81,68 @@ class Classifier:
 
         @F.arrow_udf("double")
         def of_batch(texts: pa.Array) -> pa.Array:
-            return pa.array([model.score(distinct_words(t.as_py())) for t in texts], pa.float64())
+            return pa.array([model.score(read_words(t.as_py())) for t in texts], pa.float64())
 
         return of_batch(text)
 
 
-def train(docs: DataFrame, labels: DataFrame, about: int = 20_000, n_words: int = 2_000, fairness: float = 1.0) -> Classifier:
+def train(docs: DataFrame, labels: DataFrame, about: int = 20_000, n_features: int = 2_000, fairness: float = 1.0) -> Classifier:
     """Fit the classifier on about ``about`` documents with a ``toxic`` label, picked by a hash of the id.
 
-    The ``n_words`` words that tell most about the label become features, and with them every identity term
+    The ``n_features`` words and stems that tell most about the label are used, and with them every identity term
     that occurs. Labels that are null are left out. Without labelled documents every text scores 0.5.
     """
     known = labels.filter("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample(known, about, "doc_id")), "doc_id").select("doc_id", "toxic", _word_lists(F.col("text")).alias("words"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample(known, about, "doc_id")), "doc_id").select("doc_id", "toxic", _features(F.col("text")).alias("features"))
             .persist())
     totals = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     n, toxic = float(totals[0]), float(totals[1])
     if not n:
         return Classifier({}, 0.0)
-    found = (rows.select("toxic", F.explode("words").alias("word")).groupBy("word")
-             .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")))
-    named = F.col("word").isin(list(SWAPS))
-    ranked = (found.filter((F.col("n") >= 5) | named).withColumn("tells", _information(F.col("n"), F.col("bad"), n, toxic))
-              .filter((F.col("tells") > 12) | named).orderBy(named.desc(), F.desc("tells"), "word").limit(n_words + len(SWAPS)))
-    vocabulary = [row["word"] for row in ranked.select("word").collect()]
-    wanted = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    examples = rows.select("toxic", F.array_sort(F.array_intersect("words", wanted)).alias("words")).groupBy("toxic", "words").count()
-    examples = sorted((row["words"], row["toxic"], row["count"]) for row in examples.collect())
+    value = F.col("feature.value")
+    found = (rows.select("toxic", F.explode("features").alias("feature")).groupBy(F.col("feature.name").alias("name"))
+             .agg(F.count("*").alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares"),
+                  F.sum(value * F.col("toxic")).alias("bad")))
+    named = F.col("name").isin(list(SWAPS))
+    # Sums of shares depend on the order of the rows in their last digits; rounding keeps the choice the same.
+    ranked = (found.filter((F.col("n") >= 5) | named).withColumn("tells", F.round(_information(n, toxic), 6))
+              .filter((F.col("tells") > 12) | named).orderBy(named.desc(), F.desc("tells"), "name").limit(n_features + len(SWAPS)))
+    vocabulary = [row["name"] for row in ranked.select("name").collect()]
+    known = F.filter("features", lambda feature: feature["name"].isin(vocabulary))
+    examples = rows.select("toxic", known.alias("features")).groupBy("toxic", "features").count()
+    examples = sorted(([tuple(f) for f in row["features"]], row["toxic"], row["count"]) for row in examples.collect())
     rows.unpersist()
     return _fit(vocabulary, examples, fairness)
 
 
-def _information(n: Column, bad: Column, docs: float, toxic: float) -> Column:
-    """Twice the log-likelihood ratio of a word and the label being dependent, against independent."""
-    def part(seen: Column, expected: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    rate, rest = toxic / docs, 1 - toxic / docs
-    return 2 * (part(bad, n * rate) + part(n - bad, n * rest) + part(F.lit(toxic) - bad, (F.lit(docs) - n) * rate)
-                + part(F.lit(docs - toxic) - (n - bad), (F.lit(docs) - n) * rest))
+def _information(docs: float, toxic: float) -> Column:
+    """The chi-squared statistic, with one degree of freedom, of a feature's values depending on the label."""
+    rate = toxic / docs
+    spread = F.col("squares") - F.col("total") ** 2 / docs
+    return F.when(spread > 1e-9, (F.col("bad") - rate * F.col("total")) ** 2 / (max(rate * (1 - rate), 1e-12) * spread)).otherwise(0.0)
 
 
-def _fit(vocabulary: list[str], examples: list[tuple[list[str], int, int]], fairness: float,
+def _fit(vocabulary: list[str], examples: list[tuple[list[tuple[str, float]], int, int]], fairness: float,
          steps: int = 400, shrink: float = 2.0) -> Classifier:
     """Minimise log loss + shrink / 2 * |w|^2 + fairness * squared score changes, by accelerated gradient steps."""
-    index = {word: i for i, word in enumerate(vocabulary)}
+    index = {name: i for i, name in enumerate(vocabulary)}
     times = np.array([count for _, _, count in examples], float)
     target = np.array([toxic for _, toxic, _ in examples], float)
-    at = np.array([k for k, (words, _, _) in enumerate(examples) for _ in words], np.int64)
-    word = np.array([index[w] for words, _, _ in examples for w in words], np.int64)
+    at = np.array([k for k, (found, _, _) in enumerate(examples) for _ in found], np.int64)
+    feature = np.array([index[name] for found, _, _ in examples for name, _ in found], np.int64)
+    value = np.array([x for found, _, _ in examples for _, x in found], float)
     # A swap takes one term out of the text and puts another in.
-    swaps = [(k, index[w], index.get(SWAPS[w])) for k, (words, _, _) in enumerate(examples) for w in words if w in SWAPS]
+    swaps = [(k, index[w], index.get(SWAPS[w])) for k, (found, _, _) in enumerate(examples) for w, _ in found if w in SWAPS]
     out, into = np.array([s[1] for s in swaps], np.int64), np.array([-1 if s[2] is None else s[2] for s in swaps], np.int64)
     swap_times = times[np.array([s[0] for s in swaps], np.int64)]
     size, here = len(vocabulary), into >= 0
     w, b = np.zeros(size), math.log((target @ times + 1) / ((1 - target) @ times + 1))
     moment, speed = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
-        total = b + np.bincount(at, w[word], len(examples))
+        total = b + np.bincount(at, w[feature] * value, len(examples))
         error = times * (1 / (1 + np.exp(-np.clip(total, -50, 50))) - target)
         change = 2 * fairness * swap_times * (w[out] - np.where(here, w[into], 0.0)) if swaps else np.zeros(0)
-        slope = np.bincount(word, error[at], size) + shrink * w + np.bincount(out, change, size) - np.bincount(into[here], change[here], size)
+        slope = np.bincount(feature, error[at] * value, size) + shrink * w + np.bincount(out, change, size) - np.bincount(into[here], change[here], size)
         slope = np.append(slope, error.sum())
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope ** 2
         move = 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(speed / (1 - 0.99 ** step)) + 1e-9) * min(1.0, 2 * (1 - step / steps) + 0.02)

@@ -97,6 +97,17 @@ def test_naming_a_group_is_not_toxic(spark, no_docs):
     assert docs.filter("doc_id < 0").select(fair.scores(docs["text"])).count() == 0
 
 
+def test_toxic_words_are_known_by_their_stems(spark):
+    rng = random.Random(12)
+    # Made-up labelled sentences: in toxic ones several words begin alike, but no such word occurs twice.
+    rows = [(i, " ".join([sentence(rng, 40), *(f"grub{rng.getrandbits(40):x}" for _ in range(3 * (i % 4 == 0)))]), int(i % 4 == 0))
+            for i in range(600)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] < 400], "doc_id bigint, toxic int")
+    kept = {r["doc_id"] for r in toxicity.drop_toxic(docs, labels).collect()}
+    assert kept == {r[0] for r in rows if not r[2]}
+
+
 def test_licences_are_found_and_inherited(spark):
     files = [("a/LICENSE", "The MIT License (MIT)\n\nCopyright"), ("a/b/x.py", "code"), ("a/b/c/LICENSE.txt", "Apache License Version 2.0, January 2004"),
              ("a/b/c/d/y.py", "code"), ("a/b/c/z.py", "# Licensed under CC BY-NC 4.0.\ncode"), ("q/w.py", "we license nothing here to anyone at all"),
