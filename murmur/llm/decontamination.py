@@ -3,11 +3,12 @@
 A passage within ``budget`` edits of a test item must hold at least one of ``budget + 1`` pieces
 of the item unchanged. One scan of a text by an Aho-Corasick automaton finds all exact
 piece hits; around each, Myers' bit-parallel algorithm measures the edit distance of the
-whole item to the best-fitting passage.
+whole item to the best-fitting passage. Short items must occur unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 #: Items are sent to the tasks in blocks of at most this many characters (or one longer item).
 BLOCK_CHARS = 1_000_000
+#: Items with fewer characters must be found unchanged and as whole words.
+SHORT = 20
+#: Letters of scripts that put no spaces between words (Thai to Burmese, Khmer, kana, Chinese characters); any place is a boundary there.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 HIT = "array<struct<item_id: bigint, errors: int, start: int, stop: int>>"
 
 
@@ -26,12 +31,21 @@ def normal(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether no word of ``text`` runs across either end of the passage."""
+    def parted(at: int) -> bool:
+        around = text[at - 1:at + 1] if 0 < at < len(text) else ""
+        return not around.isalnum() or UNSPACED.search(around) is not None
+
+    return parted(start) and parted(stop)
+
+
 def item_blocks(benchmark: DataFrame, least: int) -> Iterator[list[tuple[int, str]]]:
-    """The items with at least ``least`` characters, a bounded block at a time."""
+    """The items with at least ``least`` characters, and one at any rate, a bounded block at a time."""
     block, chars = [], 0
     for row in benchmark.select("item_id", "text").filter("text IS NOT NULL").toLocalIterator():
         text = normal(row["text"])
-        if len(text) < least:
+        if len(text) < max(least, 1):
             continue
         if block and chars + len(text) > BLOCK_CHARS:
             yield block
@@ -46,7 +60,7 @@ class Matcher:
     """Finds the passages of a text that are within an item's error budget of the item."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+        self.items = [(item_id, text, int(len(text) * error_rate) if len(text) >= SHORT else 0) for item_id, text in items]
         places = defaultdict(list)
         for k, (_, text, budget) in enumerate(self.items):
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -68,6 +82,11 @@ class Matcher:
         found = []
         for k, at in starts.items():
             item_id, item, budget = self.items[k]
+            if len(item) < SHORT:
+                start = min((s for s in at if whole_words(text, s, s + len(item))), default=None)
+                if start is not None:
+                    found.append({"item_id": item_id, "errors": 0, "start": start, "stop": start + len(item)})
+                continue
             best = min((self._fit(k, text, lo, hi) for lo, hi in _runs(sorted(at), 2 * budget + 1)), default=(budget + 1, 0))
             if best[0] <= budget:
                 found.append({"item_id": item_id, "errors": best[0], "start": max(0, best[1] - len(item)), "stop": best[1]})
@@ -120,11 +139,12 @@ def least_distance(masks: dict[str, int], length: int, text: str) -> tuple[int,
     return best
 
 
-def benchmark_hits(text: Column, benchmark: DataFrame, error_rate: float = 0.05, least: int = 40) -> Column:
+def benchmark_hits(text: Column, benchmark: DataFrame, error_rate: float = 0.05, least: int = 1) -> Column:
     """The benchmark items whose text occurs in ``text`` with at most ``error_rate`` edits a character.
 
-    Letter case and the kind of white space don't count. Items shorter than ``least``
-    characters are common phrases and are left out, as are null items. A null text has no hits.
+    Letter case and the kind of white space don't count. Items of fewer than
+    ``SHORT`` characters must occur without edits, as whole words. Null and empty items are left out, and so are
+    those shorter than ``least`` characters, for benchmarks with answers like "yes". A null text has no hits.
     """
     context = benchmark.sparkSession.sparkContext
 
@@ -144,12 +164,12 @@ def benchmark_hits(text: Column, benchmark: DataFrame, error_rate: float = 0.05,
     return F.concat(*found) if found else F.array().cast(HIT)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least: int = 1) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id, item_id, errors, start, stop``."""
-    found = docs.select("doc_id", F.explode(benchmark_hits(F.col("text"), benchmark, error_rate)).alias("hit"))
+    found = docs.select("doc_id", F.explode(benchmark_hits(F.col("text"), benchmark, error_rate, least)).alias("hit"))
     return found.select("doc_id", "hit.*")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, least: int = 1) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item; all columns stay as they are."""
-    return docs.filter(F.size(benchmark_hits(F.col("text"), benchmark, error_rate)) == 0)
+    return docs.filter(F.size(benchmark_hits(F.col("text"), benchmark, error_rate, least)) == 0)

@@ -81,6 +81,17 @@ def test_edited_passages_are_found(spark, odd_docs):
     assert D.drop_leaks(odd_docs, benchmark.limit(0)).count() == odd_docs.count()
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Emma?"), (2, "art"), (3, "What is the capital of Peru?"), (4, " "), (5, "東京")],
+                                      "item_id bigint, text string")
+    texts = ["Q: who  wrote emma? A: Austen", "a party starts", "party art", "so what is the capitol of peru? Lima", "who wrote emms?", "私は東京に住む", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"], r["errors"], r["start"]) for r in D.leaks(docs, benchmark).collect()}
+    assert found == {(0, 1, 0, 3), (2, 2, 0, 6), (3, 3, 1, 3), (5, 5, 0, 2)}
+    assert D.drop_leaks(docs, benchmark).count() == 4
+    assert D.drop_leaks(docs, benchmark, least=20).count() == 7
+
+
 def test_naming_a_group_is_not_toxic(spark, no_docs):
     rng = random.Random(4)
     # Made-up labelled sentences: insults are toxic, and one group is named mostly in toxic ones.
