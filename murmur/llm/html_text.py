@@ -3,7 +3,8 @@
 A page is a sequence of words and tags. Words raise the score of a region and tags lower it, by
 weights learned from pages whose markup names its article: how much likelier each kind of token
 is inside than outside. One linear scan finds the contiguous region with the highest score.
-What a page sets apart inside that region, such as a form or the readers' comments, is left out.
+What a page sets apart inside that region, such as a form or the readers' comments, is left out,
+unless it holds most of the page's running text: then it is a wrapper around the page.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -29,8 +31,10 @@ ARTICLE = re.compile(r"<(?:article|main)\b", re.I)
 PARTS = {"body", "nav", "header", "footer", "aside", "main", "article", "section", "div", "form", "ul", "ol", "table", "menu",
          "dialog", "figure", "button"}
 #: Parts that are never main text.
-APART = {"nav", "footer", "aside", "form", "menu", "dialog", "button"}
-#: Words in class, id and role names that say the same of any element.
+APART = {"nav", "footer", "aside", "menu", "dialog", "button"}
+#: Parts that are main text whatever their names say.
+NEVER_APART = {"body", "main", "article"}
+#: Words in class, id and role names that hint, as a form does, that a part is not main text.
 APART_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "consent", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice",
                "popup", "promo", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
@@ -39,33 +43,72 @@ BLOCKS = PARTS | {"address", "blockquote", "dd", "dl", "dt", "figcaption", "h1",
                   "td", "th", "tr"}
 
 
+@dataclass
+class Part:
+    """A part of a page, with the words of running text in it and how many of them stand in an article."""
+
+    name: str
+    parent: int
+    article: bool
+    never_main: bool
+    doubtful: bool
+    words: int = 0
+    article_words: int = 0
+    apart: bool = False
+
+
 def read_tokens(html: str) -> Iterator[tuple[str, str, bool, bool]]:
     """``(kind, text, apart, article)`` for each tag and text of a page, in order.
 
     The kind of a tag is its name, that of a text the part of the page it stands in; ``apart`` says that it
-    belongs to a part that is never main text, ``article`` that it stands in the page's named article.
+    belongs to a part that is not main text, ``article`` that it stands in the page's named article.
     """
-    open_parts: list[tuple[str, str, bool, bool]] = []
+    parts, open_parts, tokens, linked = [Part("page", -1, False, False, False)], [0], [], False
     for token in TOKENS.finditer(html):
         text, name = token[0], (token[3] or "").lower()
-        _, kind, apart, article = open_parts[-1] if open_parts else ("", "page", False, False)
+        at = open_parts[-1]
+        part = parts[at]
         if not name:
             if text[0] != "<" or text == "<":
-                yield f"in {kind}", text, apart, article
+                tokens.append(("", text, at))
+                if not linked and not part.never_main:
+                    n = len(text.split())
+                    part.words += n
+                    part.article_words += n * part.article
             continue
+        if name == "a" or name in BLOCKS:
+            linked = name == "a" and not token[2]
         if token[2]:
-            if name in PARTS and any(name == part[0] for part in open_parts):
-                while open_parts.pop()[0] != name:
+            if name in PARTS and any(name == parts[k].name for k in open_parts[1:]):
+                while parts[open_parts.pop()].name != name:
                     pass
-            yield f"/{name}", "", apart, article
+            tokens.append((f"/{name}", "", at))
             continue
         if name in PARTS:
             words = {w for found in NAMES.findall(token[4]) for w in re.split(r"[^a-z]+", "".join(found).lower())}
             # A header inside the article holds its title; elsewhere it is the page's own.
-            apart = apart or name in APART or bool(words & APART_NAMES) or (name == "header" and not article)
-            article = article or name in ("article", "main")
-            open_parts.append((name, "apart" if apart else name, apart, article))
-        yield name, "", apart, article
+            never_main = part.never_main or name in APART or (name == "header" and not part.article)
+            doubtful = name == "form" or (name not in NEVER_APART and bool(words & APART_NAMES))
+            parts.append(Part(name, at, part.article or name in ("article", "main"), never_main, doubtful))
+            at = len(parts) - 1
+            open_parts.append(at)
+        tokens.append((name, "", at))
+    _set_apart(parts)
+    for kind, text, at in tokens:
+        part = parts[at]
+        yield kind or f"in {'apart' if part.apart else part.name}", text, part.apart, part.article
+
+
+def _set_apart(parts: list[Part]) -> None:
+    """Decide which parts are not main text; parts come after those around them."""
+    for part in reversed(parts[1:]):
+        parts[part.parent].words += part.words
+        parts[part.parent].article_words += part.article_words
+    page = parts[0]
+    for part in parts[1:]:
+        # Long comments can hold most of the words too, but a wrapper leaves hardly any of the article outside.
+        wraps = 2 * part.words > page.words and 10 * part.article_words >= 9 * page.article_words
+        part.apart = parts[part.parent].apart or part.never_main or (part.doubtful and not wraps)
 
 
 def count_tokens(html: str) -> dict[str, list[int]]:

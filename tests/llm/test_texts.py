@@ -58,6 +58,18 @@ def test_page_text(spark):
     assert html_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
+def test_wrappers_are_not_set_apart():
+    # Made-up pages whose wrappers have names that elsewhere mark a side part.
+    story = "<p>" + "This story goes on for quite some words. " * 5 + "</p>"
+    text = " ".join(["This story goes on for quite some words."] * 5)
+    replies = "<div class=comments>" + "<p>I am a reader with much to say.</p>" * 20 + "</div>"
+    side = "<div class=sidebar><p>Read this as well</p></div>"
+    for page in ("<body class='has-sidebar'>{}</body>", "<body><div id=page class='with-sidebar'>{}</div></body>",
+                 "<body><article class='post category-social'>{}</article></body>", "<body><form action='/'><div>{}</div></form></body>"):
+        assert html_text.Extractor({}).extract(page.format(story + side)) == text
+    assert html_text.Extractor({}).extract(f"<body class='no-sidebar'><article>{story}</article>{replies}</body>") == text
+
+
 def test_language_model(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 20)  # so that most words are looked up by the join
     rng = random.Random(6)
