@@ -165,12 +165,12 @@ class Extractor:
 
 
 def learn(pages: DataFrame, about: int = 2_000) -> Extractor:
-    """Learn the weights from those pages that name their article among about ``about``, picked by a hash of the id.
+    """Learn the weights from about ``about`` of the pages that name their article, picked by a hash of the id.
 
     A weight is the log ratio of a kind's share of the tokens inside and outside the articles, one added to
     each count. Without such pages all words count alike and so do all tags.
     """
-    named = sample(pages, about, "page_id").select("html").filter(F.col("html").rlike(f"(?i){ARTICLE.pattern}"))
+    named = sample(pages.filter(F.col("html").rlike(f"(?i){ARTICLE.pattern}")), about, "page_id").select("html")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()

@@ -70,6 +70,13 @@ def test_wrappers_are_not_set_apart():
     assert html_text.Extractor({}).extract(f"<body class='no-sidebar'><article>{story}</article>{replies}</body>") == text
 
 
+def test_weights_come_from_the_few_pages_that_name_an_article(spark):
+    # Made-up pages, of which one in a hundred names its article.
+    pages = [(i, "<body><article><p>a b c</p></article></body>" if i % 100 == 0 else "<body><p>a b c</p></body>") for i in range(1_000)]
+    learned = html_text.learn(spark.createDataFrame(pages, "page_id bigint, html string"), about=10)
+    assert learned.weights["in article"] > 0
+
+
 def test_language_model(spark, odd_docs, no_docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 20)  # so that most words are looked up by the join
     rng = random.Random(6)
