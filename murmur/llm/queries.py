@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.llm import decontamination, html_text, language_model, mixing, near_duplicates, quality, sharding, token_store, toxicity
+from murmur.llm import bpe, decontamination, html_text, language_model, mixing, near_duplicates, quality, ranked_search, sharding, token_store, toxicity
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
@@ -58,8 +58,7 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def store_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Write the token ids of all documents to a store, and tell from its files where each document stands."""
     path = scratch_path(spark, "token-store")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    token_store.write_store(TableSet(spark, tables).read("documents"), path, tokenizer)
+    token_store.write_store(TableSet(spark, tables).read("documents"), path, _tokenizer())
     return token_store.read_documents(spark.read.parquet(path))
 
 
@@ -75,3 +74,21 @@ def score_language(spark: SparkSession, tables: str) -> DataFrame:
     model = language_model.learn(docs.filter(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                     F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def encode_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document and decode it again; digests of the ids and of the text that comes back."""
+    encoded = bpe.encode(TableSet(spark, tables).read("documents"), _tokenizer())
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2(bpe.decode(F.col("ids"), _tokenizer()), 256).alias("decoded_sha256"))
+
+
+def rank_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    t = TableSet(spark, tables)
+    return ranked_search.search(t.read("documents"), t.read("benchmark"))
+
+
+def _tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
