@@ -62,3 +62,13 @@ def tokenize(text: Column, stop_words=STOP_WORDS) -> Column:
 
 def join_tokens(tokens: Column) -> Column:
     return F.array_join(tokens, " ")
+
+
+# A weekday, a month's short name, and numbers; the weekday need not be the right one.
+TWEET_TIME = "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+
+
+def tweet_time(created_at: Column) -> Column:
+    """The time that a text like ``Mon Mar 02 00:02:48 +0000 2026`` names; NULL if it is no such date."""
+    return F.when(created_at.rlike(TWEET_TIME),
+                  F.try_to_timestamp(F.substring(created_at, 5, 26), F.lit("MMM dd HH:mm:ss xx yyyy")))

@@ -102,9 +102,9 @@ def tweet_columns(obj: Column) -> list[Column]:
     ]
 
 
-def parse_tweets(feed: DataFrame) -> DataFrame:
-    """Every kept message with its tweet fields (delete notices and other objects give id NULL)."""
-    return kept_objects(feed).select(*MESSAGE_KEY, *tweet_columns(F.col("obj")))
+def parse_tweets(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every kept message with its tweet fields (delete notices and other objects give id NULL) and ``carry``."""
+    return kept_objects(feed).select(*MESSAGE_KEY, *carry, *tweet_columns(F.col("obj")))
 
 
 def decode_payload(feed: DataFrame) -> DataFrame:

@@ -101,13 +101,15 @@ def test_versions_counts_and_latest_streams(spark, split_tables, scratch):
     run(G.start_message_counts(log, f"{scratch}/c", f"{scratch}/cck"))
     assert _bag(spark.read.parquet(f"{scratch}/c").collect()) == _bag(
         M.message_count(TableSet(spark, full).feed()).collect())
-    run(G.start_latest_stream(_live(full)(spark), f"{scratch}/l", f"{scratch}/lck"))
-    got = G.read_latest(spark, f"{scratch}/l")
+    table = G.latest_table(f"{scratch}/l")
+    run(G.start_latest_stream(_live(full)(spark), table, f"{scratch}/lck"))
     want = _bag(R.latest_snapshot(spark, full).collect())
-    assert _bag(got.collect()) == want
-    G.compact_latest(spark, f"{scratch}/l", f"{scratch}/compact")
-    assert spark.read.parquet(f"{scratch}/compact").count() == len(want)
-    assert _bag(G.read_latest(spark, f"{scratch}/compact").collect()) == want
+    assert _bag(G.read_latest(spark, table).collect()) == want
+    # The stored table itself has one row a tweet, and does without the folders that are named as superseded.
+    assert table.read(spark).count() == len(want)
+    for folder in table.superseded(spark, keep=1):
+        os.rename(folder, f"{scratch}/{abs(hash(folder))}")
+    assert _bag(G.read_latest(spark, table).collect()) == want
 
 
 def test_enrich_store_equals_batch(spark, split_tables, scratch):
