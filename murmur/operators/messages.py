@@ -81,6 +81,32 @@ def feed_quality_counts(feed: DataFrame) -> DataFrame:
     ))
 
 
+def feed_quality_report(feed: DataFrame) -> DataFrame:
+    """Message classes by topic, UTC day and language (``level`` 3), with subtotals down to the total of all (0).
+
+    The messages are counted once; the subtotals add up these counts. Only kept messages have a language.
+    """
+    c, lang = F.col("class"), F.when(F.col("class") == P.KEPT, P.json_string(F.col("obj")["lang"]))
+    by = ["topic", "day", "lang"]
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / 86_400_000_000).cast("int"))
+    counts = (with_classification(feed).select("topic", day.alias("day"), lang.alias("lang"), "class").groupBy(*by).agg(
+        F.count("*").alias("messages"), *[F.count_if(c == name).alias(name) for name in (P.KEPT, P.CONTROL, P.REJECTED)]))
+    # grouping_id has a bit for each column that a row does not group by.
+    level = F.lit(3) - F.bit_count(F.grouping_id())
+    return counts.rollup(*by).agg(level.cast("int").alias("level"), *[F.sum(name).alias(name) for name in ("messages", P.KEPT, P.CONTROL, P.REJECTED)]
+                                  ).select("level", *by, "messages", P.KEPT, P.CONTROL, P.REJECTED)
+
+
+def missing_messages(feed: DataFrame, one: str, other: str) -> DataFrame:
+    """Each payload that the topics ``one`` and ``other`` do not hold equally often: the topic with fewer copies, and how many fewer.
+
+    Payloads are compared byte by byte; NULL is one payload. Copies are counted before they are shuffled.
+    """
+    more = F.sum(F.when(F.col("topic") == one, 1).otherwise(-1))
+    found = feed.where(F.col("topic").isin(one, other)).groupBy("value").agg(more.alias("more")).where("more <> 0")
+    return found.select("value", F.when(F.col("more") > 0, other).otherwise(one).alias("missing_from"), F.abs("more").alias("copies"))
+
+
 def message_count(feed: DataFrame) -> DataFrame:
     return feed.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
 

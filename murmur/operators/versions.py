@@ -110,3 +110,33 @@ def top_latest(latest: DataFrame, k: int = 10) -> DataFrame:
     top = latest.orderBy(*order).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *LATEST_COLUMNS)
+
+
+def gain_since_seen(versions: DataFrame, span_seconds: int = 600) -> DataFrame:
+    """For each retweet among ``versions``: its tweet's newest earlier snapshot and the retweets gained since.
+
+    A snapshot is a version with a count of 0 or more and its message's ``timestamp``. Of several at the same time the highest
+    count holds. A tweet's versions are searched span by span of time, so a viral tweet spreads over many tasks. What
+    was last seen before each span comes from a table with one row a span.
+    """
+    seen = F.when(F.col("ret_count") > -1, F.struct(F.col("timestamp").alias("at"), F.col("ret_count").alias("count")))
+    spans = (versions.where(F.col("orig_id").isNotNull()).withColumn("_at", F.unix_micros("timestamp"))
+             .withColumn("_span", F.floor(F.col("_at") / (span_seconds * 1_000_000))))
+    before = Window.partitionBy("orig_id").orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (spans.groupBy("orig_id", "_span").agg(F.max(seen).alias("_last"))
+               .select("orig_id", "_span", F.max("_last").over(before).alias("_carried")))
+    earlier = Window.partitionBy("orig_id", "_span").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
+    found = (spans.withColumn("_seen", F.max(seen).over(earlier)).where("is_retweet").join(carried, ["orig_id", "_span"])
+             .withColumn("_seen", F.coalesce("_seen", "_carried")))
+    return found.select("partition", "offset", "orig_id", "ret_count", F.col("_seen.at").alias("seen_before"),
+                        F.col("_seen.count").alias("previous_ret_count"), (F.col("ret_count") - F.col("_seen.count")).alias("gain"))
+
+
+def delay_quantiles(delays: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per ``day`` and ``lang``: how many ``delay`` there are, and the delays at 50, 90 and 99 % of them.
+
+    A quantile is one of the delays, and its rank is off by no more than one in ``accuracy``.
+    """
+    at = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
+    found = delays.groupBy("day", "lang").agg(F.count("*").alias("retweets"), at.alias("q"))
+    return found.select("day", "lang", "retweets", *[F.get("q", F.lit(i)).alias(name) for i, name in enumerate(("p50", "p90", "p99"))])

@@ -12,6 +12,9 @@ by batch_id, so each batch's update reads just its own partition.
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +25,9 @@ from murmur.operators import kmeans as K
 from murmur.operators import messages as M
 from murmur.operators import vectors as W
 from murmur.operators.sentiment import score_sentiment
+from murmur.plans.archive import LINE_KEY, archive_tweets
 from murmur.plans.feed import live_feed
-from murmur.session import scratch_path
+from murmur.session import scratch_path, stored
 from murmur.sources.tables import TableSet
 
 KEY = M.MESSAGE_KEY
@@ -80,6 +84,45 @@ def kmeans_update(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def learn_centres(points: DataFrame, k: int = C.KMEANS_K, seeds: int = 5) -> DataFrame:
+    """``cluster, centre, tweets``: the best ``k`` centres of ``points(vector)`` out of runs with several seeds.
+
+    With fewer distinct points each of them is a centre. ``tweets`` counts the points nearest to a centre.
+    """
+    points = stored(points.select("vector"), "centre-points")
+    distinct = points.distinct().limit(k + 1).collect()
+    if len(distinct) <= k:
+        centres = np.array([row["vector"] for row in distinct])
+    else:
+        vectors = points.select(array_to_vector("vector").alias("features")).persist()
+        try:
+            models = [KMeans(k=k, seed=seed, maxIter=40).fit(vectors) for seed in range(seeds)]
+        finally:
+            vectors.unpersist()
+        centres = np.array(min(models, key=lambda model: model.summary.trainingCost).clusterCenters())
+    if not len(centres):
+        return points.sparkSession.createDataFrame([], "cluster int, centre array<double>, tweets bigint")
+    nearest = K.assign(points, centres).groupBy("cluster").count().orderBy("cluster").collect()  # k rows
+    rows = [(i, centres[row["cluster"]].tolist(), row["count"]) for i, row in enumerate(nearest)]
+    return points.sparkSession.createDataFrame(rows, "cluster int, centre array<double>, tweets bigint")
+
+
+def cluster_centres(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Centres learned from the captured tweets, stored in the folder ``model`` for ``start_model``."""
+    t = TableSet(spark, tables)
+    tokens = archive_tweets(t.archive()).withColumn("tokens", X.tokenize(F.col("text"))).where(F.size("tokens") > 0)
+    points = W.doc_vectors(tokens, LINE_KEY, W.split_word_vectors(t.word_vectors())[0])
+    path = model or scratch_path(spark, "centres")
+    learn_centres(points).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def start_model(spark: SparkSession, path: str, weight: float = C.KMEANS_INIT_WEIGHT) -> K.Model:
+    """The centres stored at ``path`` as the model that a clustering job starts from."""
+    rows = spark.read.parquet(path).orderBy("cluster").collect()  # k rows
+    return K.Model(np.array([row["centre"] for row in rows]), np.full(len(rows), weight))
+
+
 def stage_points(points: DataFrame, path: str) -> DataFrame:
     """Write points partitioned by batch_id and read them back (each batch read alone later)."""
     # Rebalancing gives each day few files and splits large days.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmur.config import LIVE_TOPIC, TAIL_N
+from murmur.config import LIVE_TOPIC, REPLAY_TOPIC, TAIL_N
 from murmur.functions import payload as P
 from murmur.operators import messages as M
 from murmur.operators.json_paths import json_paths
@@ -36,6 +36,13 @@ JOIN (SELECT topic, "partition", max("offset") AS end_offset
 WHERE f."offset" > e.end_offset - 10
 """
 
+MISSING_MESSAGES_SQL = """
+SELECT "value", CASE WHEN n > 0 THEN 'tweet_feed_replay' ELSE 'tweet_feed' END AS missing_from, abs(n) AS copies
+FROM (SELECT "value", count(*) FILTER (topic = 'tweet_feed') - count(*) FILTER (topic = 'tweet_feed_replay') AS n
+      FROM feed_messages GROUP BY "value")
+WHERE n <> 0
+"""
+
 # Payload text as DuckDB can decode it: valid UTF-8 as is; otherwise the text DuckDB
 # renders for the bytes, with each escaped byte above 0x7F turned into "?" and the
 # escaped quote, apostrophe and backslash restored. JSON structure and ASCII members
@@ -109,6 +116,16 @@ def feed_quality_counts(spark: SparkSession, tables: str) -> DataFrame:
     return M.feed_quality_counts(feed(spark, tables))
 
 
+def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Message classes by topic, day and language with subtotals, to see where and when a feed went bad."""
+    return M.feed_quality_report(feed(spark, tables))
+
+
+def missing_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """The messages that the live or the replay topic holds and the other lacks, to see whether a resend was complete."""
+    return M.missing_messages(feed(spark, tables), LIVE_TOPIC, REPLAY_TOPIC)
+
+
 def parse_tweets(spark: SparkSession, tables: str) -> DataFrame:
     """Kept messages parsed with the declared tweet schema; ids stay exact 64-bit integers."""
     return M.parse_tweets(feed(spark, tables))

@@ -12,15 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from murmur.functions import payload as P
+from murmur.functions.text import tweet_time
 from murmur.operators import messages as M
 from murmur.operators import versions as V
+from murmur.operators.influence import influence
 from murmur.operators.kmeans import batch_of
 from murmur.plans.archive import archive_tweets
 from murmur.plans.feed import DECODED_FEED_SQL, kept_tweets, live_feed
 from murmur.session import scratch_path
 from murmur.sources.tables import TableSet
 
+AUTHOR = T.StructField("user", T.StructType([T.StructField("id", T.LongType())]))
+AUTHOR_FIELDS = T.StructType([
+    *[f for f in P.PAYLOAD_FIELDS.fields if f.name in ("limit", "id")], AUTHOR, T.StructField("retweeted_status", T.StructType([AUTHOR]))])
+DATED_FIELDS = T.StructType([
+    *[f for f in P.PAYLOAD_FIELDS.fields if f.name in ("limit", "id", "lang", "created_at")],
+    T.StructField("retweeted_status", T.StructType([T.StructField("created_at", T.VariantType())]))])
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 VERSIONS_CTE_SQL = DECODED_FEED_SQL + """,
 versions AS (
@@ -118,6 +129,35 @@ def retweet_growth(spark: SparkSession, tables: str) -> DataFrame:
     return V.daily_growth(V.to_versions(V.tweets_only(tweets), ("day",)))
 
 
+def retweet_gain(spark: SparkSession, tables: str) -> DataFrame:
+    """How many retweets each live-topic retweet's tweet has gained since it was last seen."""
+    carry = ("partition", "offset", "timestamp")
+    tweets = M.kept_objects(live_feed(spark, tables)).select(*carry, *M.tweet_columns(F.col("obj")))
+    return V.gain_since_seen(V.to_versions(V.tweets_only(tweets), carry))
+
+
+def retweet_delay(spark: SparkSession, tables: str) -> DataFrame:
+    """How many seconds after a tweet its retweets come, by the retweet's UTC day and language.
+
+    Messages that repeat a retweet count once. Without a valid date on both sides there is no delay.
+    """
+    obj, original = F.col("obj"), F.col("obj")["retweeted_status"]
+    dated = M.kept_objects(live_feed(spark, tables), fields=DATED_FIELDS).where(original.isNotNull() & obj["id"].isNotNull()).select(
+        obj["id"].alias("id"), P.json_string(obj["lang"]).alias("lang"), tweet_time(P.json_string(obj["created_at"])).alias("written"),
+        tweet_time(P.json_string(original["created_at"])).alias("original_written"))
+    delay = F.unix_seconds("written") - F.unix_seconds("original_written")
+    once = dated.dropna(subset=["written", "original_written"]).distinct()
+    return V.delay_quantiles(once.select(F.to_date("written").alias("day"), "lang", delay.alias("delay")))
+
+
+def author_influence(spark: SparkSession, tables: str) -> DataFrame:
+    """Authors of both topics by the retweets they get, those of influential authors counting for more."""
+    obj = F.col("obj")
+    retweets = M.kept_objects(TableSet(spark, tables).feed(), fields=AUTHOR_FIELDS).select(
+        obj["id"].alias("id"), obj["user"]["id"].alias("source"), obj["retweeted_status"]["user"]["id"].alias("target"))
+    return influence(retweets.dropna().groupBy("source", "target").agg(F.countDistinct("id").alias("weight")))
+
+
 def build_report(spark: SparkSession, tables: str, out: str | None = None) -> dict[str, DataFrame]:
     """Write ``versions`` and ``latest`` under ``out`` (replacing earlier runs) and answer the queries.
 

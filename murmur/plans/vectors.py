@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from murmur.config import VECTOR_DIM
+from murmur.config import LIVE_TOPIC, VECTOR_DIM
 from murmur.operators import vectors as W
+from murmur.operators.embedding import train_word_vectors
 from murmur.operators.messages import MESSAGE_KEY
 from murmur.plans.text import nonempty, tokenized
 from murmur.session import scratch_path
@@ -40,3 +41,14 @@ def token_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def doc_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Mean vector of the known token occurrences of each text with at least one token."""
     return W.doc_vectors(nonempty(tokenized(spark, tables)), MESSAGE_KEY, valid_vectors(spark, tables))
+
+
+def word_vector_training(spark: SparkSession, tables: str, model: str | None = None) -> DataFrame:
+    """Train word vectors on the live topic's texts and store them as ``word_vectors`` in the folder ``model``.
+
+    ``word_vector_load`` and the clustering jobs read such a folder's table.
+    """
+    trained = train_word_vectors(tokenized(spark, tables, LIVE_TOPIC))
+    folder = TableSet(spark, model or scratch_path(spark, "word-vector-model"))
+    trained.write.mode("overwrite").parquet(folder.path("word_vectors"))
+    return folder.word_vectors()
