@@ -6,7 +6,7 @@ the map side, and the tail, which keeps the highest offsets of each partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from murmur.config import TAIL_N
@@ -150,13 +150,36 @@ def envelope_json(feed: DataFrame) -> DataFrame:
     return feed.select(*MESSAGE_KEY, record.alias("record"))
 
 
+def next_offsets(log: DataFrame) -> dict[str, dict[int, int]]:
+    """{topic: {partition: next offset}} of every partition, as a topic source takes for its start."""
+    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()  # one row per log partition
+    out: dict[str, dict[int, int]] = {}
+    for r in ends:
+        out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["end"]) + 1
+    return out
+
+
+def any_of(conditions: list[Column]) -> Column:
+    """True if one of many conditions is; nested evenly, so that thousands of them can be planned."""
+    while len(conditions) > 1:
+        conditions = [a | b for a, b in zip(conditions[::2], conditions[1::2])] + conditions[len(conditions) // 2 * 2:]
+    return conditions[0] if conditions else F.lit(False)
+
+
+def from_offset(ends: dict[str, dict[int, int]], before: int = 0) -> Column:
+    """Messages of the partitions in ``ends`` from ``before`` offsets ahead of their end on.
+
+    The bounds are plain numbers, so a scan skips what lies below them.
+    """
+    return any_of([(F.col("topic") == topic) & (F.col("partition") == partition) & (F.col("offset") >= end - before)
+                   for topic, parts in ends.items() for partition, end in parts.items()])
+
+
 def tail_partitions(feed: DataFrame, n: int = TAIL_N) -> DataFrame:
-    """Rows with ``offset > max(offset) - n`` of their (topic, partition), in one scan.
+    """Rows with ``offset > max(offset) - n`` of their (topic, partition).
 
-    At most n distinct offsets of a partition qualify, so Spark keeps the n highest of each
-    before it shuffles.
+    The ends are found from the narrow columns alone. Then only messages behind the bounds are read.
     """
-    latest = Window.partitionBy("topic", "partition").orderBy(F.desc("offset"))
-    return (feed.withColumn("_rank", F.dense_rank().over(latest)).where(F.col("_rank") <= n)
-            .withColumn("_end", F.first("offset").over(latest)).where(F.col("offset") > F.col("_end") - n)
-            .select("topic", "partition", "offset", "timestamp", "key", "value"))
+    ends = next_offsets(feed)
+    tail = feed.where(from_offset(ends, n) & ~from_offset(ends))
+    return tail.select("topic", "partition", "offset", "timestamp", "key", "value")

@@ -110,8 +110,10 @@ def score_sentiment(df: DataFrame, text: str, key: list[str], lexicon: DataFrame
     joined = (exploded.join(lex, low == F.col("_lw"), "left")
                       .join(shf, low == F.col("_sw"), "left"))
     hit = F.col("_val").isNotNull() | F.col("_kind").isNotNull()
+    # A booster or dampener that is also in the lexicon has no valence, and as a lexicon word shifts no other.
+    valence = F.when(F.col("_val").isNotNull() & F.col("_kind").isin("booster", "dampener"), F.lit(0.0)).otherwise(F.col("_val"))
     useful = joined.where(F.col("row").isNotNull() | hit)
-    hit_struct = F.when(hit, F.struct("pos", F.col("_val").alias("valence"),
+    hit_struct = F.when(hit, F.struct("pos", valence.alias("valence"),
                                       _is_upper(F.col("token")).alias("upper"),
                                       F.col("_kind").alias("kind"), F.col("_weight").alias("weight")))
     grouped = useful.groupBy(*key).agg(

@@ -78,8 +78,10 @@ class ClusterJob:
         if not touched:
             return
         first = touched[0]
-        days = batch_ids(staged.where(F.col("batch_id") >= first))
-        known = self.versions(spark, int(epoch_id)).where(F.col("batch_id") <= first)
+        known = self.versions(spark, int(epoch_id))
+        # Each earlier day with points has a model, so the points need not be read for their days.
+        days = sorted({*touched, *batch_ids(known.where(F.col("batch_id") > first))})
+        known = known.where(F.col("batch_id") <= first)
         last = known.where(F.col("batch_id") < first).agg(F.max("batch_id")).first()[0]
         rows = known.where(F.col("batch_id").isin(first, -1 if last is None else last)).collect()  # 2 k rows
         before, so_far = ([r for r in rows if r["batch_id"] == day] for day in (last, first))

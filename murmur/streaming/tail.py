@@ -8,33 +8,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmur.config import LIVE_TOPIC, TAIL_N
-from murmur.operators.messages import envelope_json
+from murmur.operators.messages import any_of, envelope_json, from_offset, next_offsets
 from murmur.sources.tables import TableSet
 from murmur.streaming.sinks import run, trigger_options
 
 
-def next_offsets(log: DataFrame) -> dict[str, dict[int, int]]:
-    """{topic: {partition: next offset}} of every partition, as a topic source takes for its start."""
-    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("end")).collect()  # one row per log partition
-    out: dict[str, dict[int, int]] = {}
-    for r in ends:
-        out.setdefault(r["topic"], {})[int(r["partition"])] = int(r["end"]) + 1
-    return out
-
-
-def past_end(log: DataFrame, ends: dict[str, dict[int, int]]) -> DataFrame:
-    """``log`` with ``past``: how far each message lies past the end of its partition, negative before it.
-
-    All messages of a partition without an end lie past it.
-    """
-    rows = [(topic, partition, offset) for topic, parts in ends.items() for partition, offset in parts.items()]
-    known = log.sparkSession.createDataFrame(rows, "topic string, partition int, next bigint")
-    past = F.coalesce(F.col("offset") - F.col("next"), F.lit(0))
-    return log.join(F.broadcast(known), ["topic", "partition"], "left").withColumn("past", past).drop("next")
+def newer(ends: dict[str, dict[int, int]]) -> Column:
+    """Messages from the ends on, and all of partitions that have no end."""
+    known = any_of([(F.col("topic") == topic) & F.col("partition").isin(list(parts)) for topic, parts in ends.items()])
+    return from_offset(ends) | ~known
 
 
 def start_follow(log: DataFrame, ends: dict[str, dict[int, int]], show: Callable[[str], None] = print,
@@ -44,8 +30,7 @@ def start_follow(log: DataFrame, ends: dict[str, dict[int, int]], show: Callable
         for row in batch.orderBy("topic", "partition", "offset").select("record").toLocalIterator():
             show(row["record"])
 
-    newer = past_end(log, ends).where(F.col("past") >= 0)
-    return (envelope_json(newer).writeStream.foreachBatch(show_batch)
+    return (envelope_json(log.where(newer(ends))).writeStream.foreachBatch(show_batch)
             .trigger(**trigger_options(available_now, processing_time)).start())
 
 
@@ -58,5 +43,5 @@ def topic_tail(spark: SparkSession, tables: str, n: int = TAIL_N, show: Callable
     live = F.col("topic") == LIVE_TOPIC
     ends = next_offsets(t.feed().where(live))
     run(start_follow(t.feed_stream().where(live), ends, show, available_now=True, processing_time=None))
-    tail = past_end(t.feed().where(live), ends).where((F.col("past") < 0) & (F.col("past") >= -n))
+    tail = t.feed().where(live & from_offset(ends, n) & ~from_offset(ends))
     return envelope_json(tail).select("partition", "offset", "record")

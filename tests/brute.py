@@ -102,7 +102,8 @@ def sentiment(text: str, lexicon: dict[str, float], shifters: dict[str, tuple[st
     but = lowered.index("but") if "but" in lowered else -1
     vals = []
     for i, w in enumerate(words):
-        v = lexicon.get(lowered[i], 0.0)
+        shifts = shifters.get(lowered[i], ("", 0.0))[0] in ("booster", "dampener")
+        v = 0.0 if shifts else lexicon.get(lowered[i], 0.0)
         if v != 0:
             if cap_diff and w.isupper():
                 v += C.CAPS_INCREMENT if v > 0 else -C.CAPS_INCREMENT

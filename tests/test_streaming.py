@@ -99,7 +99,7 @@ def test_versions_counts_and_latest_streams(spark, split_tables, scratch):
         R.tweet_versions(spark, full).collect())
     log = TableSet(spark, full).feed_stream(max_files_per_trigger=1)
     run(G.start_message_counts(log, f"{scratch}/c", f"{scratch}/cck"))
-    assert _bag(spark.read.parquet(f"{scratch}/c").collect()) == _bag(
+    assert _bag(G.read_counts(spark, f"{scratch}/c").collect()) == _bag(
         M.message_count(TableSet(spark, full).feed()).collect())
     table = G.latest_table(f"{scratch}/l")
     run(G.start_latest_stream(_live(full)(spark), table, f"{scratch}/lck"))

@@ -142,3 +142,14 @@ def test_enrich_tweets_null_text_keeps_row(spark):
     got = {r["offset"]: r for r in S.enrich_messages(kept, lex, shf, M.MESSAGE_KEY).collect()}
     assert got[0]["positive_sentiment"] is None and got[0]["id"] == 5
     assert (got[1]["positive_sentiment"], got[1]["negative_sentiment"], got[1]["neutral_sentiment"]) == (0, 0, 0)
+
+
+def test_words_in_both_sentiment_tables(spark):
+    """A booster of the lexicon scores nothing and shifts nothing; a negator keeps its valence."""
+    lexicon, shifters = {"good": 2.0, "really": 1.5, "not": -1.0}, {"really": ("booster", 0.293), "very": ("booster", 0.293), "not": ("negator", -0.74)}
+    texts = ["really good", "very good", "not good", "really really"]
+    got = S.score_sentiment(spark.createDataFrame(list(enumerate(texts)), "k int, text string"), "text", ["k"],
+                            spark.createDataFrame(list(lexicon.items()), "word string, valence double"),
+                            spark.createDataFrame([(w, *s) for w, s in shifters.items()], "word string, kind string, weight double"))
+    assert {r["k"]: (r["pos"], r["neg"], r["neu"]) for r in got.collect()} == {i: brute.sentiment(t, lexicon, shifters) for i, t in enumerate(texts)}
+    assert brute.sentiment("really good", lexicon, shifters) == (0.75, 0.0, 0.25)
