@@ -26,15 +26,13 @@ from tokenizers import Tokenizer
 
 from murmur.llm.automata import add_words
 from murmur.llm.staging import staged, stored_file
-from murmur.llm.text import words
+from murmur.llm.text import pieces, words
 
 #: A word is frequent if it makes up one in so many words of the corpus, so no more than that can be.
-LEXICON_SHARE = 500_000
+LEXICON_SHARE = 1_000_000
 #: Characters of text that are encoded at a time.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 6_000_000
 END = " "
-#: A space behind white space, where a text is not cut.
-WIDE_GAP = re.compile(r"\s ")
 WHITE = re.compile(r"\s")
 NEVER = np.iinfo(np.int32).max
 
@@ -95,20 +93,6 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]
         yield doc_ids, texts
 
 
-def pieces(text: str) -> list[str]:
-    """The text cut at each space behind a character other than white space; all pieces but the first follow such a space."""
-    parts = text.split(" ")
-    if text[:1] != " " and not WIDE_GAP.search(text):
-        return parts
-    whole = parts[:1]
-    for part in parts[1:]:
-        if whole[-1] and not whole[-1][-1].isspace():
-            whole.append(part)
-        else:
-            whole[-1] += " " + part
-    return whole
-
-
 def compile_lexicon(frequent: list[str], merger: Merger) -> bytes:
     """The lexicon file of words without spaces: their automaton, and their ids where they follow a space.
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words, besides the plain space.
 OTHER_GAPS = "\t\n\x0b\x0c\r"
+#: A space behind white space of any kind.
+WIDE_GAP = re.compile(r"\s ")
 
 
 def words(text: Column) -> Column:
@@ -38,3 +42,20 @@ def sample(df: DataFrame, about: int, key: str, seed: int = 5) -> DataFrame:
     """About ``about`` rows, picked by a hash of ``key``; all of them if there are no more than that."""
     n = df.count()
     return df.filter(draw(seed, F.col(key)) < about / n) if n > about else df
+
+
+def pieces(text: str) -> list[str]:
+    """The text cut at each space behind a character other than white space; all pieces but the first follow such a space.
+
+    A byte-level BPE tokenizer joins nothing across these places, so the ids of the pieces make up those of the text.
+    """
+    parts = text.split(" ")
+    if text[:1] != " " and not WIDE_GAP.search(text):
+        return parts
+    whole = parts[:1]
+    for part in parts[1:]:
+        if whole[-1] and not whole[-1][-1].isspace():
+            whole.append(part)
+        else:
+            whole[-1] += " " + part
+    return whole

@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from murmur.llm.text import pieces
+
 #: Bytes between two entries of a rank directory.
 STEP = 64
 SEGMENT_TOKENS = 500_000
@@ -118,7 +120,7 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids and the end id, as little-endian unsigned 32-bit numbers."""
-        cut = [_pieces(text) for text in texts]
+        cut = [pieces(text) for text in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         firsts = {pieces[0] for pieces in cut}
@@ -135,7 +137,8 @@ class Encoder:
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             starts = np.flatnonzero(self.opens[ids])
             if len(starts) == len(some):
-                self.known.update(zip(some, (part.tobytes() for part in np.split(ids, starts[1:]))))
+                code, cuts = ids.tobytes(), [*(starts * 4).tolist(), len(ids) * 4]
+                self.known.update(zip(some, [code[i:j] for i, j in zip(cuts, cuts[1:])]))
             else:
                 new = new | set(some)
         rest = [piece for piece in new if piece not in self.known]
@@ -153,20 +156,6 @@ def _ids(encoding) -> bytes:
     return np.array(encoding.ids, "<u4").tobytes()
 
 
-def _pieces(text: str) -> list[str]:
-    """The text cut at each space that follows a character other than white space."""
-    pieces = text.split(" ")
-    if not any(not piece or piece[-1].isspace() for piece in pieces[:-1]):
-        return pieces
-    whole = pieces[:1]
-    for piece in pieces[1:]:
-        if whole[-1] and not whole[-1][-1].isspace():
-            whole.append(piece)
-        else:
-            whole[-1] += " " + piece
-    return whole
-
-
 def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Write the ids of every text of ``docs``, each followed by ``end_id``, in ascending order of ``doc_id``.
 
