@@ -20,11 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = staged(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("root")), "component-roots")
     changed = 1
     while changed:
-        near = (both.join(roots, both.b == roots.node).groupBy(F.col("a").alias("node"))
-                .agg(F.min("root").alias("near")))
-        moved = roots.join(near, "node").select("node", "root", F.least("root", "near").alias("next"))
+        # Merge joins keep the driver out of it: it would build each broadcast table itself.
+        own = roots.select("node", F.col("root").alias("next"), "root")
+        near = both.join(roots.hint("merge"), both.b == roots.node).select(
+            F.col("a").alias("node"), F.col("root").alias("next"), F.lit(None).cast(roots.schema["root"].dataType).alias("root"))
+        moved = own.unionByName(near).groupBy("node").agg(F.min("next").alias("next"), F.min("root").alias("root"))
         above = roots.select(F.col("node").alias("next"), F.col("root").alias("above"))
-        jumped = moved.join(above, "next").select("node", F.least("next", "above").alias("root"),
+        jumped = moved.join(above.hint("merge"), "next").select("node", F.least("next", "above").alias("root"),
                                                   (F.least("next", "above") < F.col("root")).alias("moved"))
         jumped = staged(jumped, "component-roots")
         changed = jumped.filter("moved").count()

@@ -71,7 +71,7 @@ def link(prints: DataFrame, distance: int) -> DataFrame:
         raise ValueError("the bit distance must be even")
     blocks = prints.select("print", F.explode(_block_pairs(distance)).alias("block"))
     shared = blocks.groupBy("block").agg(F.count("*").alias("n")).filter("n > 1").select("block")
-    close = staged(blocks.join(shared, "block").select("print").distinct(), "close-prints")
+    close = staged(blocks.join(shared.hint("merge"), "block").select("print").distinct(), "close-prints")
     flips = [sum(1 << bit for bit in bits) for r in range(distance // 2 + 1) for bits in combinations(range(BITS), r)]
     around = F.transform(F.lit(np.array(flips, np.uint64).view(np.int64).tolist()), lambda flip: F.col("print").bitwiseXOR(flip))
     met = (close.select("print", F.explode(around).alias("value")).groupBy("value")
@@ -93,8 +93,9 @@ def groups(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     prints = staged(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-prints")
     roots = connected_components(link(prints, distance)).withColumnRenamed("node", "print")
     rooted = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    named = rooted.withColumn("component_id", F.min("first_id").over(Window.partitionBy("root")))
-    return rows.join(named.select("print", "root", "component_id"), "print")
+    # The smallest ids are found before rows are shuffled, so a component of any size keeps no task busy.
+    ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(rooted.join(ids, "root").select("print", "root", "component_id"), "print")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:

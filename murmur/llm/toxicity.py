@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,8 +110,8 @@ def train(docs: DataFrame, labels: DataFrame, about: int = 20_000, n_features: i
               .filter((F.col("tells") > 12) | named).orderBy(named.desc(), F.desc("tells"), "name").limit(n_features + len(SWAPS)))
     vocabulary = [row["name"] for row in ranked.select("name").collect()]
     known = F.filter("features", lambda feature: feature["name"].isin(vocabulary))
-    examples = rows.select("toxic", known.alias("features")).groupBy("toxic", "features").count()
-    examples = sorted(([tuple(f) for f in row["features"]], row["toxic"], row["count"]) for row in examples.collect())
+    examples = rows.select("toxic", known.alias("features")).groupBy("toxic", "features").count().orderBy(F.xxhash64("features", "toxic"))
+    examples = examples.select("toxic", "count", "features.name", "features.value").toArrow().combine_chunks()
     rows.unpersist()
     return _fit(vocabulary, examples, fairness)
 
@@ -122,26 +123,28 @@ def _information(docs: float, toxic: float) -> Column:
     return F.when(spread > 1e-9, (F.col("bad") - rate * F.col("total")) ** 2 / (max(rate * (1 - rate), 1e-12) * spread)).otherwise(0.0)
 
 
-def _fit(vocabulary: list[str], examples: list[tuple[list[tuple[str, float]], int, int]], fairness: float,
-         steps: int = 400, shrink: float = 2.0) -> Classifier:
-    """Minimise log loss + shrink / 2 * |w|^2 + fairness * squared score changes, by accelerated gradient steps."""
+def _fit(vocabulary: list[str], examples: pa.Table, fairness: float, steps: int = 400, shrink: float = 2.0) -> Classifier:
+    """Minimise log loss + shrink / 2 * |w|^2 + fairness * squared score changes, by accelerated gradient steps.
+
+    ``examples`` has the columns ``toxic``, ``count`` and, for each feature of a text, ``name`` and ``value``.
+    """
     index = {name: i for i, name in enumerate(vocabulary)}
-    times = np.array([count for _, _, count in examples], float)
-    target = np.array([toxic for _, toxic, _ in examples], float)
-    at = np.array([k for k, (found, _, _) in enumerate(examples) for _ in found], np.int64)
-    feature = np.array([index[name] for found, _, _ in examples for name, _ in found], np.int64)
-    value = np.array([x for found, _, _ in examples for _, x in found], float)
+    target, times = (examples.column(i).to_numpy().astype(float) for i in range(2))
+    names, values = (examples.column(i).combine_chunks() for i in (2, 3))
+    at = np.repeat(np.arange(len(examples)), names.value_lengths().to_numpy(zero_copy_only=False))
+    feature = pc.index_in(names.flatten(), pa.array(vocabulary, names.type.value_type)).to_numpy(zero_copy_only=False).astype(np.int64)
+    value = values.flatten().to_numpy(zero_copy_only=False)
     # A swap takes one term out of the text and puts another in.
-    swaps = [(k, index[w], index.get(SWAPS[w])) for k, (found, _, _) in enumerate(examples) for w, _ in found if w in SWAPS]
-    out, into = np.array([s[1] for s in swaps], np.int64), np.array([-1 if s[2] is None else s[2] for s in swaps], np.int64)
-    swap_times = times[np.array([s[0] for s in swaps], np.int64)]
+    other = np.array([index.get(SWAPS[name], -1) if name in SWAPS else -2 for name in vocabulary], np.int64)
+    swaps = np.flatnonzero(other[feature] > -2) if len(feature) else np.zeros(0, np.int64)
+    out, into, swap_times = feature[swaps], other[feature[swaps]], times[at[swaps]]
     size, here = len(vocabulary), into >= 0
     w, b = np.zeros(size), math.log((target @ times + 1) / ((1 - target) @ times + 1))
     moment, speed = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         total = b + np.bincount(at, w[feature] * value, len(examples))
         error = times * (1 / (1 + np.exp(-np.clip(total, -50, 50))) - target)
-        change = 2 * fairness * swap_times * (w[out] - np.where(here, w[into], 0.0)) if swaps else np.zeros(0)
+        change = 2 * fairness * swap_times * (w[out] - np.where(here, w[into], 0.0)) if len(swaps) else np.zeros(0)
         slope = np.bincount(feature, error[at] * value, size) + shrink * w + np.bincount(out, change, size) - np.bincount(into[here], change[here], size)
         slope = np.append(slope, error.sum())
         moment, speed = 0.9 * moment + 0.1 * slope, 0.99 * speed + 0.01 * slope ** 2
