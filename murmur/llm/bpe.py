@@ -31,7 +31,7 @@ from murmur.llm.text import pieces, words
 #: A word is frequent if it makes up one in so many words of the corpus, so no more than that can be.
 LEXICON_SHARE = 1_000_000
 #: Characters of text that are encoded at a time.
-SLICE_CHARS = 6_000_000
+SLICE_CHARS = 3_000_000
 END = " "
 WHITE = re.compile(r"\s")
 NEVER = np.iinfo(np.int32).max
