@@ -9,6 +9,7 @@ import itertools
 import json
 import math
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -19,7 +20,7 @@ from murmur.operators.influence import influence
 from murmur.operators.versions import gain_since_seen
 from murmur.plans import clustering, feed, reach, retweets, search, text, vectors
 from tests import brute
-from tests.test_joined_streams import parsed, rows, written
+from tests.test_joined_streams import parsed, written
 from tests.test_tweet_store import store_by_hand
 
 
@@ -82,6 +83,9 @@ def test_missing_messages(spark, tables):
     want = {(v, REPLAY_TOPIC if n > 0 else LIVE_TOPIC, abs(n)) for v, n in count.items() if n}
     got = [(None if r[0] is None else bytes(r[0]), *r[1:]) for r in feed.missing_messages(spark, tables).collect()]
     assert len(got) == len(want) and set(got) == want
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW feed_messages AS SELECT * FROM '{tables}/feed_messages.parquet'")
+    assert set(con.execute(feed.MISSING_MESSAGES_SQL).fetchall()) == want
 
 
 def test_feed_quality_report(spark, tables):
