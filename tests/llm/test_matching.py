@@ -129,3 +129,23 @@ def test_licences_are_found_and_inherited(spark):
         "a/LICENSE": ("MIT", None), "a/b/x.py": ("MIT", "a/"), "a/b/c/LICENSE.txt": ("Apache-2.0", None),
         "a/b/c/d/y.py": ("Apache-2.0", "a/b/c/"), "a/b/c/z.py": ("CC-BY-NC-4.0", None), "q/w.py": (None, None),
         "top.py": (None, None), None: (None, None)}
+
+
+def test_whole_licences_and_headers(spark):
+    year = "Copyright (C) 2019 Some Author <author@example.org>\n\n"  # made up for the test
+    known = licences.templates()[len(licences.LINES):]
+    files, want = [], {}
+    for i, (name, text) in enumerate(known):
+        short = len(text) < 2_000
+        styles = {"c": "/*\n" + year + text + "*/\nint x;\n", "py": "".join(f"# {line}\n" for line in (year + text).split("\n")) + "x = 1\n"}
+        for ending, body in styles.items() if short else [("", "")]:
+            path = f"{i}/x.{ending}" if short else f"{i}/COPYING"
+            files.append((path, body or text))
+            want[path] = (name, None)
+        if not short:
+            files += [(f"{i}/deep/er/y.c", "int y;"), (f"{i}/deep/z.c", "// SPDX-License-Identifier: MIT OR Apache-2.0\nint z;")]
+            want |= {f"{i}/deep/er/y.c": (name, f"{i}/"), f"{i}/deep/z.c": ("MIT OR Apache-2.0", None)}
+    files.append(("long/LICENSE", "we may license this to anyone " * 30_000))
+    rows = licences.scan(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: (r["licence"], r["inherited_from"]) for r in rows} == want | {"long/LICENSE": (None, None)}
+    assert licences.scan(spark.createDataFrame([], "path string, text string")).count() == 0
