@@ -7,6 +7,9 @@ n-gram and skip features of the last three classes, hashed into one table of wei
 training data are the counts of all class sequences of the corpus, held in Spark; every gradient
 step adds up the parts that the tasks return. Within a class a word's share is its count plus
 one, with one more place for unknown words.
+
+The word just before has features of its own in both parts: one for each class, set by a scaling step
+after the gradient steps, and one for each frequent pair of words, which raises the second within its class.
 """
 
 from __future__ import annotations
@@ -33,7 +36,15 @@ CONTEXTS = CLASSES ** 3
 FEATURES = 4096
 #: At most so many of the most frequent words have their counts sent to every task; the counts of all others are joined.
 FREQUENT = 1 << 18
+#: So many of the most frequent words have features of their own for what follows them.
+LEADING = 4096
+#: At most so many pairs of leading words, the most frequent ones, are features.
+PAIRS = 1 << 20
+#: A leading word's own followers count against those of its class like this many more tokens.
+PRIOR = 1_000.0
 SLICE_BYTES = 4_000_000
+#: Tokens whose class probabilities are in memory at once.
+CHUNK = 1 << 17
 
 
 @dataclass
@@ -56,6 +67,10 @@ class Tokens:
         starts = np.cumsum(self.lengths) - self.lengths
         return np.arange(len(self.codes)) - np.repeat(starts, self.lengths)
 
+    def before(self, values: np.ndarray, none: int) -> np.ndarray:
+        """For each token the value of the one before it in its text, ``none`` for the first."""
+        return np.where(self.places() > 0, np.concatenate(([none], values[:-1]))[:len(values)], none)
+
     def contexts(self, classes: np.ndarray) -> np.ndarray:
         """For each token the classes of the three before it, as one number."""
         place, key = self.places(), np.zeros(len(classes), np.int64)
@@ -169,13 +184,97 @@ def _train_classes(sequences: DataFrame, steps: int) -> np.ndarray:
     return weights
 
 
+@dataclass
+class Frequent:
+    """The frequent words by hash, with their counts and their places among the leading words (``LEADING``: not one)."""
+
+    words: np.ndarray
+    counts: np.ndarray
+    leading: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each hash whether it is here, its count (0 if not) and its place among the leading words."""
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        here = self.words[at] == hashes
+        return here, np.where(here, self.counts[at], 0), np.where(here, self.leading[at], LEADING)
+
+
+@dataclass
+class Followers:
+    """What the word just before changes: ``scale`` for each class, and ``gains`` for the sorted ``pairs`` of leading words.
+
+    ``rest`` is what the gains of a leading word's pairs take from each class, so that its words still sum to one.
+    """
+
+    scale: np.ndarray
+    rest: np.ndarray
+    pairs: np.ndarray
+    gains: np.ndarray
+
+    def score(self, shares: np.ndarray, contexts: np.ndarray, classes: np.ndarray, earlier: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each token the log10 of the factor by which the word before it changes its probability."""
+        total = np.zeros(len(classes))
+        for at in range(0, len(classes), CHUNK):
+            part = slice(at, at + CHUNK)
+            total[part] = -np.log10(np.einsum("ij,ij->i", shares[contexts[part]], self.scale[earlier[part]]))
+        total += np.log10(self.scale[earlier, classes]) - self.rest[earlier, classes]
+        both = np.flatnonzero((earlier < LEADING) & (words < LEADING))
+        if len(self.pairs):
+            cells = earlier[both] * LEADING + words[both]
+            found = np.minimum(np.searchsorted(self.pairs, cells), len(self.pairs) - 1)
+            total[both] += np.where(self.pairs[found] == cells, self.gains[found], 0.0)
+        return total
+
+
+def _learn_followers(texts: DataFrame, frequent: Frequent, class_of: np.ndarray, shares: np.ndarray, leading_class: np.ndarray,
+                     leading_share: np.ndarray) -> Followers:
+    """Count what follows each leading word, and compare it with what the class model expects there."""
+    sent = texts.sparkSession.sparkContext.broadcast((frequent, class_of, shares))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, class_of, shares = sent.value
+        pairs = np.zeros(LEADING * LEADING, np.int32)
+        seen, expected = np.zeros(LEADING * CLASSES), np.zeros((LEADING, CLASSES))
+        for _, tokens in _slices(batches):
+            words, classes = frequent.find(tokens.hashes())[2][tokens.codes], class_of[tokens.endings()][tokens.codes]
+            earlier, contexts = tokens.before(words, LEADING), tokens.contexts(classes)
+            after = np.flatnonzero(earlier < LEADING)
+            seen += np.bincount(earlier[after] * CLASSES + classes[after], minlength=len(seen))
+            cells, n = np.unique((earlier * LEADING + words)[after][words[after] < LEADING], return_counts=True)
+            pairs[cells] += n.astype(np.int32)
+            after = after[np.argsort(earlier[after].astype(np.int16), kind="stable")]
+            for at in range(0, len(after), CHUNK):
+                part = after[at:at + CHUNK]
+                leads, starts = np.unique(earlier[part], return_index=True)
+                expected[leads] += np.add.reduceat(shares[contexts[part]], starts, axis=0)
+        cells, ruled = np.flatnonzero(pairs), np.flatnonzero(expected)
+        yield _rows(cell=np.concatenate((cells, LEADING * LEADING + ruled)), n=np.concatenate((pairs[cells], seen[ruled])).astype(float),
+                    expected=np.concatenate((np.zeros(len(cells)), expected.ravel()[ruled])))
+
+    cells = staged(texts.mapInArrow(count, "cell bigint, n double, expected double").groupBy("cell")
+                   .agg(F.sum("n").alias("n"), F.sum("expected").alias("expected")), "followers")
+    scale = np.ones((LEADING + 1) * CLASSES, np.float32)
+    by_class = cells.filter(F.col("cell") >= LEADING * LEADING).toArrow()
+    scale[by_class["cell"].to_numpy() - LEADING * LEADING] = (by_class["n"].to_numpy() + 1) / (by_class["expected"].to_numpy() + 1)
+
+    pairs = cells.filter((F.col("cell") < LEADING * LEADING) & (F.col("n") > 1)).select("cell", "n")
+    chosen = pairs.filter(F.col("n") >= _least_frequent(pairs, PAIRS)).toArrow()
+    cell, n = chosen["cell"].to_numpy(), chosen["n"].to_numpy()
+    order = np.argsort(cell)
+    cell, n = cell[order], n[order]
+    first, second = cell // LEADING, cell % LEADING
+    taken = np.bincount(first * CLASSES + leading_class[second], n, (LEADING + 1) * CLASSES).reshape(-1, CLASSES)
+    gains = np.log10(1 + n / (PRIOR * leading_share[second]))
+    return Followers(scale.reshape(-1, CLASSES), np.log10(1 + taken / PRIOR), cell, gains)
+
+
 class LanguageModel:
     """Word counts and class model of a corpus; made by ``learn``."""
 
-    def __init__(self, counts: DataFrame, n_tokens: int, n_types: int, frequent: tuple[np.ndarray, np.ndarray],
-                 class_of: np.ndarray, log_class: np.ndarray):
+    def __init__(self, counts: DataFrame, n_tokens: int, n_types: int, frequent: Frequent, class_of: np.ndarray,
+                 shares: np.ndarray, class_sizes: np.ndarray, followers: Followers):
         self.counts, self.n_tokens, self.n_types = counts, n_tokens, n_types
-        self.frequent, self.class_of, self.log_class = frequent, class_of, log_class
+        self.frequent, self.class_of, self.shares, self.class_sizes, self.followers = frequent, class_of, shares, class_sizes, followers
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row of ``docs``.
@@ -183,16 +282,18 @@ class LanguageModel:
         ``score`` is the log10 probability of the text and its end under the model, ``base_score`` that under
         the word counts alone. A null text is empty, and repeated rows score alike.
         """
-        sent = docs.sparkSession.sparkContext.broadcast((self.frequent, self.class_of, self.log_class))
+        sent = docs.sparkSession.sparkContext.broadcast((self.frequent, self.class_of, self.shares, self.class_sizes, self.followers))
 
         def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            (known, known_counts), class_of, log_class = sent.value
+            frequent, class_of, shares, class_sizes, followers = sent.value
+            with np.errstate(divide="ignore"):
+                log_class = np.log10(shares) - np.log10(class_sizes)
             row = TaskContext.get().partitionId() << 40
             for ids, tokens in _slices(batches):
                 hashes, classes = tokens.hashes(), class_of[tokens.endings()][tokens.codes]
-                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                is_known = known[at] == hashes
-                gain = np.where(is_known, np.log10(known_counts[at] + 1.0), 0.0)
+                is_known, known_counts, leading = frequent.find(hashes)
+                gain, words, contexts = np.log10(known_counts + 1.0), leading[tokens.codes], tokens.contexts(classes)
+                placed = log_class[contexts, classes] + followers.score(shares, contexts, classes, tokens.before(words, LEADING), words)
                 starts = np.cumsum(tokens.lengths) - tokens.lengths
                 total = lambda values: np.add.reduceat(values, starts)
                 # A rare word's code and its text as one number, to count its occurrences in each text.
@@ -202,7 +303,7 @@ class LanguageModel:
                 cuts = pa.array(np.searchsorted(pairs, np.arange(len(ids) + 1) * len(hashes)), pa.int32())
                 yield _rows(row=row + np.arange(len(ids)), doc_id=pa.array(ids, pa.int64()), n_tokens=tokens.lengths,
                             known=total(is_known[tokens.codes].astype(np.int64)), counted=total(gain[tokens.codes]),
-                            placed=total(log_class[tokens.contexts(classes), classes]),
+                            placed=total(placed),
                             rare=pa.ListArray.from_arrays(cuts, pa.array(hashes[pairs % len(hashes)], pa.int64())),
                             times=pa.ListArray.from_arrays(cuts, pa.array(times, pa.int64())))
                 row += len(ids)
@@ -211,7 +312,7 @@ class LanguageModel:
             parts, "row bigint, doc_id bigint, n_tokens bigint, known bigint, counted double, placed double, "
                    "rare array<bigint>, times array<bigint>"), "text-scores")
         rare = found.select("row", F.explode(F.arrays_zip("rare", "times")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.times")
-        looked_up = (rare.join(self.counts, "word").groupBy("row")
+        looked_up = (rare.join(self.counts.select("word", "n"), "word").groupBy("row")
                      .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more")))
         counted = F.col("counted") + F.coalesce("more", F.lit(0.0))
         places = float(np.log10(self.n_tokens + self.n_types + 1))
@@ -220,14 +321,14 @@ class LanguageModel:
             (counted - F.col("n_tokens") * places).alias("base_score"), (counted + F.col("placed")).alias("score"))
 
 
-def _least_frequent(counts: DataFrame) -> int:
-    """The lowest count for which at most ``FREQUENT`` words are as frequent, to a sixteenth of a power of two."""
+def _least_frequent(counts: DataFrame, most: int) -> int:
+    """The lowest count ``n`` for which at most ``most`` rows have as much, to a sixteenth of a power of two."""
     level = F.floor(F.log2("n") * 16)
     levels = counts.groupBy(level.alias("level")).agg(F.min("n").alias("n"), F.count("*").alias("words")).collect()
     least, words = 1 << 62, 0
     for row in sorted(levels, reverse=True):
         words += row["words"]
-        if words > FREQUENT:
+        if words > most:
             break
         least = row["n"]
     return least
@@ -246,10 +347,15 @@ def learn(docs: DataFrame, steps: int = 30) -> LanguageModel:
 
     by_ending = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).toArrow()
     tokens, types = (np.bincount(class_of[by_ending["ending"].to_numpy()], by_ending[c].to_numpy(), CLASSES) for c in ("n", "types"))
-    top = counts.filter(F.col("n") >= _least_frequent(counts)).select("word", "n").toArrow()
-    words, n = top["word"].to_numpy(), top["n"].to_numpy()
+    top = counts.filter(F.col("n") >= _least_frequent(counts, FREQUENT)).select("word", "ending", "n").toArrow()
+    words, endings, n = (top[c].to_numpy() for c in ("word", "ending", "n"))
     order = np.argsort(words)
-    frequent = (words[order], n[order]) if len(words) else (np.zeros(1, np.int64), np.zeros(1, np.int64))
+    words, endings, n = words[order], endings[order], n[order]
+    first = np.argsort(-n, kind="stable")[:LEADING]
+    leading = np.full(len(words), LEADING)
+    leading[first] = np.arange(len(first))
+    none = np.zeros(1, np.int64)
+    frequent = Frequent(words, n, leading) if len(words) else Frequent(none, none, none + LEADING)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CONTEXTS * CLASSES, np.int64)
@@ -261,5 +367,7 @@ def learn(docs: DataFrame, steps: int = 30) -> LanguageModel:
 
     chains = staged(texts.mapInArrow(sequences, "context bigint, after bigint, n bigint").groupBy("context", "after")
                     .agg(F.sum("n").alias("n")), "class-sequences")
-    log_class = _log_shares(_train_classes(chains, steps), _features()) / np.log(10) - np.log10(tokens + types + 1)
-    return LanguageModel(counts.select("word", "n"), int(tokens.sum()), int(types.sum()), frequent, class_of, log_class)
+    shares = np.exp(_log_shares(_train_classes(chains, steps), _features())).astype(np.float32)
+    class_sizes, leading_class = tokens + types + 1, class_of[endings[first]]
+    followers = _learn_followers(texts, frequent, class_of, shares, leading_class, (n[first] + 1) / class_sizes[leading_class])
+    return LanguageModel(counts, int(tokens.sum()), int(types.sum()), frequent, class_of, shares, class_sizes, followers)

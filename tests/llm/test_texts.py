@@ -96,4 +96,26 @@ def test_language_model(spark, odd_docs, no_docs, monkeypatch):
     held_out = [r for r in rows if r["doc_id"] >= 300]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out) + 0.2 * sum(r["n_tokens"] for r in held_out)
     assert model.score(odd_docs).count() == odd_docs.count()
+    # Given any word, the shares of all words of a class sum to one: those in pairs, those in none and the unknown one.
+    f, leading = model.followers, language_model.LEADING
+    gained = np.zeros_like(f.rest)
+    place = dict(zip(model.frequent.leading.tolist(), range(len(model.frequent.words))))
+    class_of = {w["word"]: model.class_of[w["ending"]] for w in model.counts.collect()}
+    for pair, gain in zip(f.pairs.tolist(), f.gains):
+        at = place[pair % leading]
+        k = class_of[model.frequent.words[at]]
+        gained[pair // leading, k] += (10 ** gain - 1) * (model.frequent.counts[at] + 1) / model.class_sizes[k]
+    assert len(f.pairs) and np.allclose(1 + gained, 10 ** f.rest)
     assert language_model.learn(no_docs, steps=1).score(no_docs).count() == 0
+
+
+def test_word_order_within_a_class_matters(spark):
+    # Made-up texts: the words all end alike, so they share a class, and each is followed by one other.
+    ring = [f"{a}{b}xing" for a in "bcdfg" for b in "aeiou"]
+    texts = [(i, " ".join(ring[(i + k) % len(ring)] for k in range(40))) for i in range(200)]
+    model = language_model.learn(spark.createDataFrame(texts, "doc_id bigint, text string"), steps=2)
+    swapped = texts[0][1].split()
+    swapped[3], swapped[9] = swapped[9], swapped[3]
+    pair = spark.createDataFrame([(0, texts[0][1]), (1, " ".join(swapped))], "doc_id bigint, text string")
+    score = {r["doc_id"]: r["score"] for r in model.score(pair).collect()}
+    assert score[0] > score[1] + 1
