@@ -8,13 +8,15 @@ token occurrences that have one; with none it is the zero vector.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from murmur.config import VECTOR_DIM
-from murmur.operators.tokens import explode_tokens
+from murmur.operators.blocks import block_words, columns, in_blocks, occurrences, vector_array
+from murmur.session import stored
 
 
 def split_word_vectors(model: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFrame, DataFrame]:
@@ -49,17 +51,21 @@ def doc_vectors(tokens: DataFrame, key: list[str], valid: DataFrame, dim: int =
                 carry: list[str] | None = None) -> DataFrame:
     """key + carry, known_tokens and the mean vector of the rows' non-empty ``tokens``.
 
-    Token occurrences are looked up and their vectors summed by row before they are shuffled, so
-    one vector per row leaves a task. ``carry`` columns must be determined by ``key``.
+    Vectors are brought to blocks of rows, each once for a block, and summed there. Rows that share
+    a key count as one. ``carry`` columns must be determined by ``key``.
     """
     carry = [c for c in (carry or []) if c not in key]
-    lookup = valid.select(F.col("word").alias("_word"), array_to_vector("vector").alias("_vec"))
-    occ = explode_tokens(tokens, key, "tokens", carry).join(lookup, F.col("token") == F.col("_word"), "left")
-    known = F.col("_vec").isNotNull()
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    summed = occ.where(known | F.col("row").isNotNull()).groupBy(*key).agg(
-        F.any_value("row", True).alias("_row"), F.count("_vec").cast("int").alias("known_tokens"),
-        Summarizer.sum(F.coalesce("_vec", array_to_vector(zeros))).alias("_sum"))
-    n = F.greatest("known_tokens", F.lit(1))
-    mean = F.transform(vector_to_array("_sum"), lambda x: x / n)
-    return summed.select(*key, *[F.col("_row")[c].alias(c) for c in carry], "known_tokens", mean.alias("vector"))
+    row = F.any_value(F.struct(F.lit(True).alias("first"), *carry)).alias("_row")
+    merged = tokens.groupBy(*key).agg(F.flatten(F.collect_list("tokens")).alias("_tokens"), row)
+    texts = in_blocks(stored(merged.select(*key, "_tokens", *[F.col("_row")[c].alias(c) for c in carry]), "texts"), key)
+    model = block_words(texts, "_tokens").join(valid, "word")
+
+    def means(some: pa.Table, known: pa.Table) -> pa.Table:
+        text, place = occurrences(some["_tokens"], known["word"])
+        n = np.bincount(text, minlength=len(some))
+        sums = [np.bincount(text, column[place], len(some)) for column in columns(known["vector"], dim)]
+        out = some.select([*key, *carry]).append_column("known_tokens", pa.array(n, pa.int32()))
+        return out.append_column("vector", vector_array(np.stack(sums, axis=1) / np.maximum(n, 1)[:, None], pa.float64()))
+
+    schema = texts.select(*key, *carry).schema.add("known_tokens", IntegerType()).add("vector", ArrayType(DoubleType()))
+    return texts.groupBy("block").cogroup(model.groupBy("in_block")).applyInArrow(means, schema)

@@ -51,7 +51,7 @@ def points_from_tokens(tokens: DataFrame, valid_vectors: DataFrame, dim: int = C
 def scored_points(tokens: DataFrame, valid_vectors: DataFrame, lexicon: DataFrame, shifters: DataFrame) -> DataFrame:
     """key, batch_id, vector and token sentiment of each message.
 
-    Both steps regroup tokens by message, so the second finds the rows where the first left them.
+    Rows that share a key count as one message from the first step on, so each is scored once.
     """
     joined = tokens.withColumn("joined", X.join_tokens(F.col("tokens")))
     points = W.doc_vectors(joined, KEY, valid_vectors, carry=["batch_id", "joined"])

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from murmur.operators import blocks
 from murmur.operators import kmeans as K
 from murmur.operators import vectors as W
 from murmur.plans import clustering as CL
@@ -28,6 +29,22 @@ def test_doc_vector_cases(spark):
     assert got[2] == (0, [0.0, 0.0])
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_doc_vectors_are_summed_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(W, "in_blocks", lambda texts, key: blocks.in_blocks(texts, key, 2))
+    model = spark.createDataFrame([("aa", [1.0, 0.0]), ("bb", [0.0, 3.0])], "word string, vector array<float>")
+    docs = spark.createDataFrame([(i, ["aa", "bb", "zz"][:i % 4], i * 10) for i in range(20)] + [(None, ["bb"], 7)], "k int, tokens array<string>, c int")
+    found = W.doc_vectors(docs, ["k"], model, dim=2, carry=["c"])
+    # No vector is joined to a single token and summed from there.
+    assert "FlatMapCoGroupsInArrow" in plan_of(found)
+    means = [(0, [0.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 1.5]), (2, [0.5, 1.5])]
+    want = {i: (i * 10, *means[i % 4]) for i in range(20)} | {None: (7, 1, [0.0, 3.0])}
+    assert {r["k"]: (r["c"], r["known_tokens"], r["vector"]) for r in found.collect()} == want
+
+
 def test_word_vector_checks(spark):
     rows = [("ok", [1.0, 2.0]), ("dup", [1.0, 1.0]), ("dup", [2.0, 2.0]), ("none", None), ("empty", []),
             ("short", [1.0]), ("nan", [float("nan"), 1.0]), ("inf", [float("inf"), 1.0])]
