@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmur.operators import blocks
+from murmur.operators import embedding
 from murmur.operators import kmeans as K
 from murmur.operators import vectors as W
 from murmur.plans import clustering as CL
@@ -45,6 +46,28 @@ def test_doc_vectors_are_summed_in_blocks(spark, monkeypatch):
     assert {r["k"]: (r["c"], r["known_tokens"], r["vector"]) for r in found.collect()} == want
 
 
+def test_training_sums_in_blocks(spark, monkeypatch):
+    texts = [[f"{i % 3}-{j}" for j in range(5) if j != i % 7] + [f"{i // 3 % 3}-0"] * (i % 4 == 0) for i in range(60)]
+    tokens = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    plans, stored = [], embedding.stored
+    monkeypatch.setattr(embedding, "stored", lambda df, name: plans.append((name, plan_of(df))) or stored(df, name))
+    learn = lambda: {r["word"]: np.array(r["vector"]) for r in embedding.train_word_vectors(tokens, dim=3, rounds=5).collect()}
+    whole = learn()
+    assert sum(name == "vectors" and "FlatMapCoGroupsInArrow" in plan for name, plan in plans) == 5
+    monkeypatch.setattr(embedding, "in_blocks", lambda some, key: blocks.in_blocks(some, key, 4))
+    parts = learn()
+    words = sorted(whole)
+    assert words == sorted(parts) == sorted({w for t in texts for w in t})
+    # Against the leading singular vectors of the table of weighted counts.
+    table = np.array([[t.count(w) for w in words] for t in texts], float)
+    table /= np.sqrt(table.sum(0) * table.sum(1)[:, None])
+    best = np.linalg.svd(table)[2][:3].T
+    best /= np.linalg.norm(best, axis=1)[:, None]
+    for found in (whole, parts):
+        rows = np.array([found[w] for w in words])
+        assert np.allclose(rows @ rows.T, best @ best.T, atol=1e-3)
+
+
 def test_word_vector_checks(spark):
     rows = [("ok", [1.0, 2.0]), ("dup", [1.0, 1.0]), ("dup", [2.0, 2.0]), ("none", None), ("empty", []),
             ("short", [1.0]), ("nan", [float("nan"), 1.0]), ("inf", [float("inf"), 1.0])]
