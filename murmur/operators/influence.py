@@ -31,10 +31,11 @@ def influence(links: DataFrame, damping: float = DAMPING, tolerance: float = TOL
         # What is still missing of the solution is at most this multiple of the last move.
         if state[1] * damping / (1 - damping) < tolerance:
             break
-        received = shares.join(scores, F.col("source") == F.col("author")).groupBy("target").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+        # Merge joins, since every broadcast table would pass through the driver, two a round.
+        received = shares.join(scores.hint("merge"), F.col("source") == F.col("author")).groupBy("target").agg(F.sum(F.col("share") * F.col("score")).alias("received"))
         even = (1 - damping + damping * state[0]) / n
         score = F.lit(even) + damping * F.coalesce("received", F.lit(0.0))
         moved = F.abs(score - F.col("score")) / (F.lit((1 - damping) / n))
-        scores = stored(scores.join(received, F.col("author") == F.col("target"), "left").select(
+        scores = stored(scores.join(received.hint("merge"), F.col("author") == F.col("target"), "left").select(
             "author", "retweeters", "silent", score.alias("score"), moved.alias("moved")), "scores")
     return scores.select("author", "score", F.col("retweeters").cast("bigint").alias("retweeters"))

@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from murmur.config import LIVE_TOPIC, REPLAY_TOPIC
+from murmur.operators import influence as ranking
 from murmur.operators.influence import influence
 from murmur.operators.versions import gain_since_seen
 from murmur.plans import clustering, feed, reach, retweets, search, text, vectors
@@ -158,6 +159,15 @@ def test_influence(spark):
     assert influence(spark.createDataFrame([], "source bigint, target bigint, weight bigint")).count() == 0
 
 
+def test_influence_broadcasts_no_scores(spark, monkeypatch):
+    plans, stored = [], ranking.stored
+    monkeypatch.setattr(ranking, "stored", lambda df, name: plans.append((name, df._jdf.queryExecution().executedPlan().toString())) or stored(df, name))
+    links = spark.createDataFrame([(1, 2, 1), (2, 3, 2), (3, 1, 1), (4, 1, 1)], "source bigint, target bigint, weight bigint")
+    assert influence(links).count() == 4
+    rounds = [plan for name, plan in plans if name == "scores"][1:]
+    assert rounds and not any("Broadcast" in plan for plan in rounds)
+
+
 def test_author_influence_reads_links(spark, odd):
     links = collections.defaultdict(set)
     for t in parsed(odd):
